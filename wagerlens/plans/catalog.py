@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import acquisition, engagement, retention, revenue, scorecard
+from ..operators import acquisition, engagement, legs, markets, retention, revenue, scorecard
 from ..sources.tables import BettingTables, load_tables
 
 # Reporting period of the extract: placements from the first to the last
@@ -125,3 +125,57 @@ def kpi_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_targets(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return scorecard.kpi_targets(t.bets, t.players, t.payments, PERIOD_START, PERIOD_END)
+
+
+def _chain(t: BettingTables):
+    return (t.bets, t.bet_selections, t.selections, t.markets, t.sport_events, t.competitions, t.sports)
+
+
+def bet_leg_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    return legs.bet_leg_enrichment(*_chain(tables(spark, folder)))
+
+
+def settle_bets(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return legs.settle_bets(t.bets, t.bet_selections, t.selections)
+
+
+def theoretical_margin(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return markets.theoretical_margin(t.markets, t.selections)
+
+
+def market_overround(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return markets.market_overround(t.markets, t.selections)
+
+
+def sport_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.sport_performance(*_chain(tables(spark, folder)), AS_OF)
+
+
+def sport_performance_split(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.sport_performance_split(*_chain(tables(spark, folder)), AS_OF)
+
+
+def top_competitions(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.top_competitions(*_chain(tables(spark, folder)), AS_OF)
+
+
+def live_vs_prematch(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return markets.live_vs_prematch(t.bets, t.bet_selections, t.selections, t.markets, t.sport_events, AS_OF)
+
+
+def market_hold(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return markets.market_hold(t.bets, t.bet_selections, t.selections, t.markets, PERIOD_START)
+
+
+def odds_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return markets.odds_calibration(t.bet_selections, t.selections)
+
+
+def bet_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return markets.bet_volume(*_chain(tables(spark, folder)), PERIOD_START, PERIOD_END_EXCLUSIVE)
