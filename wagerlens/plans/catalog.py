@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import acquisition, engagement, legs, markets, retention, revenue, scorecard
+from ..operators import (acquisition, engagement, legs, markets, retention, revenue, scorecard,
+                         quality, segments)
 from ..sources.tables import BettingTables, load_tables
 
 # Reporting period of the extract: placements from the first to the last
@@ -179,3 +180,28 @@ def odds_calibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def bet_volume(spark: SparkSession, folder: str) -> DataFrame:
     return markets.bet_volume(*_chain(tables(spark, folder)), PERIOD_START, PERIOD_END_EXCLUSIVE)
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_scores(tables(spark, folder).bets)
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_segments(tables(spark, folder).bets, AS_OF)
+
+
+def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_segment_summary(segments.rfm_segments(tables(spark, folder).bets, AS_OF))
+
+
+def weekly_rfm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.rfm_segment_counts(segments.rfm_scores(tables(spark, folder).bets))
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return quality.quality_checks(t.bets, t.players, t.selections, t.experiment_assignments, QUALITY_AS_OF)
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.constraint_audit(tables(spark, folder).present())
