@@ -115,46 +115,42 @@ def kpi_values(bets: DataFrame, players: DataFrame, payments: DataFrame,
     """Each catalogue KPI computed over the inclusive window, one row per KPI.
 
     Daily and monthly KPIs are averaged over the periods with activity;
+    ARPU is the window's GGR over the summed monthly active players;
     retention is cohort-weighted; funnel rates cover players registered in
-    the window.
+    the window. Every piece is a one-row aggregate; they are unioned.
     """
+    def kv(df: DataFrame, name: str, value) -> DataFrame:
+        return df.select(F.lit(name).alias("kpi"), value.cast("double").alias("value"))
+
     daily = daily_ggr(bets, players, start_date, end_date).agg(
         F.sum("ggr").alias("ggr"), F.sum("total_stakes").alias("stakes"),
         F.count_distinct("settlement_date").alias("days"))
-    revenue = daily.select(
-        F.struct(F.lit("ggr_daily").alias("kpi"),
-                 round_ratio(as_units(F.col("ggr"), 2), F.col("days") * F.lit(100), 2).alias("value")),
-        F.struct(F.lit("hold_pct").alias("kpi"), money_pct(F.col("ggr"), F.col("stakes"), 2).alias("value")))
     in_window = bets.where(inclusive_dates(F.col("placed_ts"), start_date, end_date))
-    dap = (daily_active_players(in_window).agg(F.sum("dap").alias("s"), F.count(F.lit(1)).alias("n"))
-           .select(F.struct(F.lit("dap").alias("kpi"), round_ratio(F.col("s"), F.col("n"), 2).alias("value"))))
+    dap = daily_active_players(in_window).agg(F.sum("dap").alias("s"), F.count(F.lit(1)).alias("n"))
     mon = (in_window.where(F.col("user_id").isNotNull())
            .groupBy(F.date_format("placed_ts", "yyyy-MM").alias("m"))
            .agg(F.count_distinct("user_id").alias("a"))
-           .agg(F.sum("a").alias("s"), F.count(F.lit(1)).alias("n"))
-           .select(F.struct(F.lit("map").alias("kpi"), round_ratio(F.col("s"), F.col("n"), 2).alias("value"))))
+           .agg(F.sum("a").alias("s"), F.count(F.lit(1)).alias("n")))
+    arpu = monthly_arpu(bets, players, start_date, end_date).agg(
+        F.sum("total_ggr").alias("g"), F.sum("active_players").alias("a"))
     ret = retention_cohorts(bets, start_date, end_date).agg(
         F.sum("cohort_size").alias("n"), F.sum("retained_d1").alias("r1"),
         F.sum("retained_d7").alias("r7"), F.sum("retained_d30").alias("r30"))
-    retention = ret.select(*[F.struct(F.lit(f"day{d}_retention").alias("kpi"),
-                                      pct(F.col(f"r{d}"), F.col("n"), 2).alias("value")) for d in (1, 7, 30)])
-    rates = funnel_rates(players, payments, bets, start_date, end_date).select(
-        F.struct(F.lit("ftd_rate").alias("kpi"), F.col("ftd_rate").alias("value")),
-        F.struct(F.lit("first_bet_rate").alias("kpi"), F.col("first_bet_rate").alias("value")))
-    monthly = _monthly_arpu_mean(bets, players, start_date, end_date)
-
-    def rows(df: DataFrame) -> DataFrame:
-        return df.select(F.explode(F.array(*df.columns)).alias("r")).select("r.kpi", "r.value")
-
-    return (rows(revenue).unionByName(rows(dap)).unionByName(rows(mon)).unionByName(monthly)
-            .unionByName(rows(retention)).unionByName(rows(rates)))
-
-
-def _monthly_arpu_mean(bets, players, start_date, end_date) -> DataFrame:
-    """ARPU over the window: GGR of the months over their summed active players."""
-    m = monthly_arpu(bets, players, start_date, end_date)
-    return m.agg(F.sum(F.col("total_ggr")).alias("g"), F.sum("active_players").alias("a")).select(
-        F.lit("arpu").alias("kpi"), round_ratio(as_units(F.col("g"), 2), F.col("a") * F.lit(100), 2).alias("value"))
+    rates = funnel_rates(players, payments, bets, start_date, end_date)
+    parts = [
+        kv(daily, "ggr_daily", round_ratio(as_units(F.col("ggr"), 2), F.col("days") * F.lit(100), 2)),
+        kv(daily, "hold_pct", money_pct(F.col("ggr"), F.col("stakes"), 2)),
+        kv(dap, "dap", round_ratio(F.col("s"), F.col("n"), 2)),
+        kv(mon, "map", round_ratio(F.col("s"), F.col("n"), 2)),
+        kv(arpu, "arpu", round_ratio(as_units(F.col("g"), 2), F.col("a") * F.lit(100), 2)),
+        *[kv(ret, f"day{d}_retention", pct(F.col(f"r{d}"), F.col("n"), 2)) for d in (1, 7, 30)],
+        kv(rates, "ftd_rate", F.col("ftd_rate")),
+        kv(rates, "first_bet_rate", F.col("first_bet_rate")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def kpi_targets(bets: DataFrame, players: DataFrame, payments: DataFrame,
@@ -162,8 +158,9 @@ def kpi_targets(bets: DataFrame, players: DataFrame, payments: DataFrame,
     """The catalogue joined with computed values: value, target, gap and whether it is met."""
     spark = bets.sparkSession
     values = kpi_values(bets, players, payments, start_date, end_date)
-    cat = F.broadcast(kpi_catalogue(spark))
-    out = cat.join(values, "kpi", "left")
+    order = F.create_map(*[x for i, k in enumerate(CATALOGUE) for x in (F.lit(k.name), F.lit(i))])
+    cat = F.broadcast(kpi_catalogue(spark).withColumn("_o", order[F.col("kpi")]))
+    out = cat.join(values, "kpi", "left").orderBy("_o")
     return out.select(
         "kpi", "display", "unit", "target", "value",
         F.when(F.col("target").isNotNull() & F.col("value").isNotNull(),

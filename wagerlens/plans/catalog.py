@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (acquisition, engagement, legs, markets, retention, revenue, scorecard,
-                         quality, segments)
+from ..operators import (acquisition, engagement, experiments, legs, markets, quality, retention,
+                         revenue, scorecard, segments, stats)
 from ..sources.tables import BettingTables, load_tables
 
 # Reporting period of the extract: placements from the first to the last
@@ -205,3 +205,56 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.constraint_audit(tables(spark, folder).present())
+
+
+def list_experiments(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return experiments.list_experiments(t.experiments, t.experiment_assignments)
+
+
+def variant_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.variant_sizes(tables(spark, folder).experiment_assignments)
+
+
+def _observations(t: BettingTables) -> DataFrame:
+    return experiments.experiment_observations(t.experiment_assignments, t.bets, t.payments)
+
+
+def experiment_observations(spark: SparkSession, folder: str) -> DataFrame:
+    return _observations(tables(spark, folder))
+
+
+def experiment_observations_since_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return experiments.experiment_observations_since_assignment(t.experiment_assignments, t.bets, t.payments)
+
+
+def variant_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return experiments.variant_assignment(t.players, t.experiments)
+
+
+def sample_size_plan(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return experiments.sample_size_plan(t.experiments, t.experiment_assignments, _observations(t))
+
+
+def ab_test_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return stats.ab_test_analysis(_observations(t), t.experiments)
+
+
+def proportion_z_test(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.proportion_z_test(_observations(tables(spark, folder)))
+
+
+def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.welch_t_test(_observations(tables(spark, folder)))
+
+
+def mann_whitney_test(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.mann_whitney_test(_observations(tables(spark, folder)))
+
+
+def bootstrap_median_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.bootstrap_median_interval(_observations(tables(spark, folder)))
