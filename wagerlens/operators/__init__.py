@@ -1,10 +1 @@
 """Operators: lazy DataFrame functions over the betting tables."""
-
-from __future__ import annotations
-
-from pathlib import Path
-
-
-def reference_sql(name: str) -> str:
-    """DuckDB SQL stating what the query ``name`` returns, over views named as the tables."""
-    return (Path(__file__).with_name(f"{name}.sql")).read_text()

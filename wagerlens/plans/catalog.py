@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (acquisition, engagement, experiments, legs, markets, quality, retention,
                          revenue, scorecard, segments, stats)
+from ..session import scratch_path
+from ..sources import sinks
 from ..sources.tables import BettingTables, load_tables
+from ..streaming import bet_stream
+from . import jobs
 
 # Reporting period of the extract: placements from the first to the last
 # date inclusive; half-open ranges end at the day after; settlement ranges
@@ -258,3 +262,52 @@ def mann_whitney_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def bootstrap_median_interval(spark: SparkSession, folder: str) -> DataFrame:
     return stats.bootstrap_median_interval(_observations(tables(spark, folder)))
+
+
+def ingest_betting_tables(spark: SparkSession, folder: str) -> DataFrame:
+    audit, _ = sinks.ingest_betting_tables(spark, folder, scratch_path(spark, "load"))
+    return audit
+
+
+def materialise_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.materialise_marts(spark, tables(spark, folder), scratch_path(spark, "marts"))
+
+
+def experiment_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return jobs.experiment_monitor(t.experiments, t.experiment_assignments, t.bets, t.payments)
+
+
+def weekly_ggr_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return jobs.weekly_ggr_report(t.bets, t.players, RUN_DATE)
+
+
+def weekly_retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.weekly_retention_report(tables(spark, folder).bets, RUN_DATE)
+
+
+def weekly_arpu_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = tables(spark, folder)
+    return jobs.weekly_arpu_report(t.bets, t.players, RUN_DATE)
+
+
+def weekly_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.weekly_report_job(spark, folder, scratch_path(spark, "weekly"), RUN_DATE)
+
+
+def streaming_daily_ggr(spark: SparkSession, folder: str) -> DataFrame:
+    run = scratch_path(spark, "stream-daily-ggr")
+    return bet_stream.run_daily_ggr(spark, bet_stream.delivery_pattern(folder), f"{run}/out", f"{run}/state")
+
+
+def streaming_daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
+    run = scratch_path(spark, "stream-dap")
+    return bet_stream.run_daily_active_players(spark, bet_stream.delivery_pattern(folder),
+                                               f"{run}/out", f"{run}/state")
+
+
+def streaming_bet_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    run = scratch_path(spark, "stream-quality")
+    return bet_stream.run_quality_counts(spark, bet_stream.delivery_pattern(folder), f"{run}/out",
+                                         f"{run}/state", QUALITY_AS_OF)
