@@ -23,6 +23,11 @@ from .revenue import is_settled
 _BILLION = 10 ** 9
 
 
+def _wide(name: str) -> Column:
+    """A count as a wide decimal, so that products of counts cannot overflow a long."""
+    return as_units(F.col(name))
+
+
 def implied_units(odds: Column) -> Column:
     """round(10^9 / odds) as an exact integer, NULL for NULL or zero odds."""
     m = as_units(odds, 3)
@@ -50,11 +55,11 @@ def theoretical_margin(markets: DataFrame, selections: DataFrame) -> DataFrame:
         F.count_distinct("market_id").alias("markets_offered"),
         F.count(F.lit(1)).alias("selections"),
         F.sum(u).alias("_s"), F.count(u).alias("_c"))
-    margin_num = F.col("_s") * F.col("selections") - F.col("_c") * F.lit(_BILLION)
-    margin_den = F.col("_c") * F.col("selections") * F.lit(_BILLION)
+    margin_num = F.col("_s") * _wide("selections") - _wide("_c") * F.lit(_BILLION)
+    margin_den = _wide("_c") * _wide("selections") * F.lit(_BILLION)
     return (agg.select(
         "market_type", "markets_offered", "selections",
-        pct(F.col("_s"), F.col("_c") * F.lit(_BILLION), 2).alias("avg_implied_prob_pct"),
+        pct(F.col("_s"), _wide("_c") * F.lit(_BILLION), 2).alias("avg_implied_prob_pct"),
         pct(margin_num, margin_den, 2).alias("theoretical_margin_pct"))
         .orderBy(F.col("theoretical_margin_pct").desc_nulls_last(), "market_type"))
 
@@ -73,7 +78,7 @@ def market_overround(markets: DataFrame, selections: DataFrame) -> DataFrame:
     agg = j.groupBy("market_type").agg(F.count(F.lit(1)).alias("markets"), F.sum("_s").alias("_s"))
     return agg.select(
         "market_type", "markets",
-        pct(F.col("_s") - F.col("markets") * F.lit(_BILLION), F.col("markets") * F.lit(_BILLION), 2)
+        pct(F.col("_s") - _wide("markets") * F.lit(_BILLION), _wide("markets") * F.lit(_BILLION), 2)
         .alias("overround_pct")).orderBy("market_type")
 
 
@@ -209,10 +214,10 @@ def odds_calibration(bet_selections: DataFrame, selections: DataFrame) -> DataFr
     agg = legs.groupBy(odds_bracket(F.col("odds_at_place")).alias("odds_bracket")).agg(
         F.count(F.lit(1)).alias("selections"), F.sum(u).alias("_s"), F.count(u).alias("_c"),
         F.count_if(F.col("result") == "win").alias("_w"), F.avg("odds_at_place").alias("_mean"))
-    delta_num = F.col("_w") * F.col("_c") * F.lit(_BILLION) - F.col("_s") * F.col("selections")
-    delta_den = F.col("selections") * F.col("_c") * F.lit(_BILLION)
+    delta_num = _wide("_w") * _wide("_c") * F.lit(_BILLION) - F.col("_s") * _wide("selections")
+    delta_den = _wide("selections") * _wide("_c") * F.lit(_BILLION)
     return (agg.select("odds_bracket", "selections",
-                       pct(F.col("_s"), F.col("_c") * F.lit(_BILLION), 1).alias("implied_prob_pct"),
+                       pct(F.col("_s"), _wide("_c") * F.lit(_BILLION), 1).alias("implied_prob_pct"),
                        pct(F.col("_w"), F.col("selections"), 1).alias("actual_win_pct"),
                        pct(delta_num, delta_den, 2).alias("calibration_delta"),
                        "_mean")

@@ -121,9 +121,14 @@ def _exact_mw_sf(u_max: float, n1: int, n2: int) -> float:
 
 
 @pandas_udf(DoubleType())
-def _exact_mw_p(u: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
+def _exact_mw_p(u: pd.Series, n1: pd.Series, n2: pd.Series, wanted: pd.Series) -> pd.Series:
+    # Spark evaluates a pandas UDF on every row, whatever CASE branch it sits
+    # in, so rows that take the normal approximation are skipped here.
     out = []
-    for a, b, c in zip(u, n1, n2):
+    for a, b, c, w in zip(u, n1, n2, wanted):
+        if not w:
+            out.append(None)
+            continue
         big_u = max(a, b * c - a)
         out.append(min(1.0, 2.0 * _exact_mw_sf(big_u, int(b), int(c))))
     return pd.Series(out, dtype="float64")
@@ -155,7 +160,7 @@ def mann_whitney_test(observations: DataFrame, exact_below: int = 8) -> DataFram
     z = (F.greatest(F.col("u"), nc * nt - F.col("u")) - nc * nt / F.lit(2.0) - F.lit(0.5)) / sigma
     asymptotic = F.when(sigma > 0, F.least(F.lit(1.0), F.lit(2.0) * (F.lit(1.0) - normal_cdf(z))))
     exact = (F.col("_ties") == 0) & (F.least(F.col("control_n"), F.col("treatment_n")) <= exact_below)
-    p = F.when(exact, _exact_mw_p(F.col("u"), F.col("control_n"), F.col("treatment_n"))).otherwise(asymptotic)
+    p = F.when(exact, _exact_mw_p(F.col("u"), F.col("control_n"), F.col("treatment_n"), exact)).otherwise(asymptotic)
     return (agg.select(*GROUP, F.col("control_n").cast("bigint").alias("control_n"),
                        F.col("treatment_n").cast("bigint").alias("treatment_n"),
                        F.col("u").cast("double").alias("u"), p.alias("p_value"))
