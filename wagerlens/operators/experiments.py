@@ -81,16 +81,23 @@ def experiment_observations(experiment_assignments: DataFrame, bets: DataFrame,
 
 def experiment_observations_since_assignment(experiment_assignments: DataFrame, bets: DataFrame,
                                              payments: DataFrame) -> DataFrame:
-    """As :func:`experiment_observations`, counting only rows from the moment of assignment."""
+    """As :func:`experiment_observations`, counting only rows from the moment of assignment.
+
+    Bets and deposits meet the assignments in inner joins, which adaptive
+    execution may split when one player holds a large share of the rows;
+    assignments without rows are added back afterwards with zero values.
+    """
     a = experiment_assignments.select("id", "experiment_id", "variant", "user_id", "assigned_ts")
+    keys = a.select(F.col("id").alias("_id"), F.col("user_id").alias("_u"), F.col("assigned_ts").alias("_at"))
     b = bets.where(F.col("user_id").isNotNull()).select(
-        F.col("user_id").alias("_u"), "bet_id", "status", "stake", "actual_payout", "bet_type", "placed_ts")
-    joined = a.join(b, (a.user_id == b._u) & (b.placed_ts >= a.assigned_ts), "left")
-    per_assignment = joined.groupBy("id", "experiment_id", "variant", "user_id").agg(*_bet_measures())
-    p = payments.where(_is_deposit()).select(F.col("user_id").alias("_u"), "created_ts")
-    dep = (a.join(p, (a.user_id == p._u) & (p.created_ts >= a.assigned_ts), "left_semi")
-           .select("id").distinct().withColumn("_dep", F.lit(True)))
-    return _metric_rows(per_assignment.join(dep, "id", "left"))
+        "user_id", "bet_id", "status", "stake", "actual_payout", "bet_type", "placed_ts")
+    joined = b.join(keys, (b.user_id == keys._u) & (b.placed_ts >= keys._at), "inner")
+    per_assignment = joined.groupBy(F.col("_id").alias("id")).agg(*_bet_measures())
+    p = payments.where(_is_deposit()).select("user_id", "created_ts")
+    dep = (p.join(keys, (p.user_id == keys._u) & (p.created_ts >= keys._at), "inner")
+           .select(F.col("_id").alias("id")).distinct().withColumn("_dep", F.lit(True)))
+    rows = a.drop("assigned_ts").join(per_assignment, "id", "left").join(dep, "id", "left")
+    return _metric_rows(rows)
 
 
 def observations_for_own_metric(experiments: DataFrame, observations: DataFrame) -> DataFrame:
