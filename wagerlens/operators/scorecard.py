@@ -119,8 +119,10 @@ def kpi_values(bets: DataFrame, players: DataFrame, payments: DataFrame,
     retention is cohort-weighted; funnel rates cover players registered in
     the window. Every piece is a one-row aggregate; they are unioned.
     """
-    def kv(df: DataFrame, name: str, value) -> DataFrame:
-        return df.select(F.lit(name).alias("kpi"), value.cast("double").alias("value"))
+    def kv(df: DataFrame, *pairs) -> DataFrame:
+        """One row per (name, value) pair, from a single pass over the one-row aggregate ``df``."""
+        rows = F.array(*[F.struct(F.lit(n).alias("kpi"), v.cast("double").alias("value")) for n, v in pairs])
+        return df.select(F.explode(rows).alias("_r")).select("_r.kpi", "_r.value")
 
     daily = daily_ggr(bets, players, start_date, end_date).agg(
         F.sum("ggr").alias("ggr"), F.sum("total_stakes").alias("stakes"),
@@ -138,14 +140,13 @@ def kpi_values(bets: DataFrame, players: DataFrame, payments: DataFrame,
         F.sum("retained_d7").alias("r7"), F.sum("retained_d30").alias("r30"))
     rates = funnel_rates(players, payments, bets, start_date, end_date)
     parts = [
-        kv(daily, "ggr_daily", round_ratio(as_units(F.col("ggr"), 2), F.col("days") * F.lit(100), 2)),
-        kv(daily, "hold_pct", money_pct(F.col("ggr"), F.col("stakes"), 2)),
-        kv(dap, "dap", round_ratio(F.col("s"), F.col("n"), 2)),
-        kv(mon, "map", round_ratio(F.col("s"), F.col("n"), 2)),
-        kv(arpu, "arpu", round_ratio(as_units(F.col("g"), 2), F.col("a") * F.lit(100), 2)),
-        *[kv(ret, f"day{d}_retention", pct(F.col(f"r{d}"), F.col("n"), 2)) for d in (1, 7, 30)],
-        kv(rates, "ftd_rate", F.col("ftd_rate")),
-        kv(rates, "first_bet_rate", F.col("first_bet_rate")),
+        kv(daily, ("ggr_daily", round_ratio(as_units(F.col("ggr"), 2), F.col("days") * F.lit(100), 2)),
+           ("hold_pct", money_pct(F.col("ggr"), F.col("stakes"), 2))),
+        kv(dap, ("dap", round_ratio(F.col("s"), F.col("n"), 2))),
+        kv(mon, ("map", round_ratio(F.col("s"), F.col("n"), 2))),
+        kv(arpu, ("arpu", round_ratio(as_units(F.col("g"), 2), F.col("a") * F.lit(100), 2))),
+        kv(ret, *[(f"day{d}_retention", pct(F.col(f"r{d}"), F.col("n"), 2)) for d in (1, 7, 30)]),
+        kv(rates, ("ftd_rate", F.col("ftd_rate")), ("first_bet_rate", F.col("first_bet_rate"))),
     ]
     out = parts[0]
     for p in parts[1:]:
