@@ -85,7 +85,7 @@ def rfm_segment_summary(segments: DataFrame) -> DataFrame:
         round_ratio(F.col("_rec"), F.col("player_count"), 1).alias("avg_recency_days"),
         round_ratio(F.col("_freq"), F.col("player_count"), 1).alias("avg_bets"),
         money_mean(F.col("total_spend"), F.col("player_count")).alias("avg_spend"),
-        "total_spend",
+        F.col("total_spend").cast("decimal(22,2)").alias("total_spend"),
         money_pct(F.col("total_spend"), F.sum("total_spend").over(everything), 1).alias("pct_revenue"))
         .orderBy(F.col("total_spend").desc_nulls_last(), "segment"))
 
