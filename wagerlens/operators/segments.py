@@ -22,6 +22,8 @@ from ..functions.dates import as_date, as_timestamp, date_lit, ts_lit
 from ..functions.numeric import money_mean, money_pct, round_ratio
 from ..functions.ranking import add_ntile
 
+# RFM segment names, in rule order: full labels for the 90-day segments and
+# short labels for the weekly summary of all-time scores.
 SEGMENT_LABELS = ("Champions", "Loyal Players", "Potential Loyalists", "New Players",
                   "At Risk", "Churned", "Occasional")
 SHORT_SEGMENT_LABELS = ("Champions", "Loyal", "Potential", "New", "At Risk", "Churned", "Occasional")

@@ -114,6 +114,7 @@ def weekly_report_job(spark: SparkSession, source: str, target: str, ds, fmt: st
     return audit.withColumnRenamed("mart_name", "report").withColumn("run_date", F.lit(as_date(ds)))
 
 
+# Statistic columns of a monitor row; all NULL on an error row.
 MONITOR_STATS = ("test_type", "control_n", "treatment_n", "control_mean", "treatment_mean",
                  "relative_lift", "p_value", "is_significant")
 
