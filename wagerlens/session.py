@@ -20,7 +20,13 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "wagerlens", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
+    """Create (or reuse) a session with the library's recommended settings.
+
+    ``shuffle_partitions`` is an upper bound that adaptive execution
+    coalesces at run time; on a cluster pass a large one (a few times the
+    total cores, or input bytes / 128 MiB) so that no shuffle partition of a
+    big join or aggregate outgrows an executor's memory.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
