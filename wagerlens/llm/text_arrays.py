@@ -87,10 +87,22 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes in each span, whatever its place in ``data``."""
+def _running_sums(data: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_FACTOR, len(data)), out=sums[1:])
+    return sums
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` bytes from each position on."""
+    sums = _running_sums(data)
+    count = max(0, len(data) - width + 1)
+    return mix((sums[width:][:count] - sums[:count]) * _power_table(_INVERSE, count))
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each span, whatever its place in ``data``."""
+    sums = _running_sums(data)
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
 
 
