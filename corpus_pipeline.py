@@ -1,20 +1,53 @@
-"""Prepare a text corpus for training: each stage works on all that the one before kept."""
+"""Prepare a text corpus for training: each stage works on all that the one before kept.
+
+Run it with the repository and ``wagerlens`` importable on the workers::
+
+    corpus_pipeline.run(spark, "/data/corpus").write.parquet("/data/corpus-tokens")
+
+The folder holds ``documents`` (doc_id, text, source, ...) and ``benchmark`` (item_id, text) as Parquet.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wagerlens.llm import shingle_join
+from wagerlens.llm import byte_bpe, decontamination, quality_rules, repeated_passages, shingle_join
 from wagerlens.llm.storage import stored
 
 
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that fail the quality rules go."""
+    return quality_rules.keep_good(docs)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates stays."""
     return shingle_join.one_per_component(spark, docs)
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Passages that still occur more than once are cut out of the texts."""
+    return repeated_passages.drop_repeats(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark go."""
+    return decontamination.without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """(doc_id, token_ids) of what is left, by the multilingual ranks in the folder that TOKENIZER_DIR names."""
+    return byte_bpe.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 STAGES = [
+    ("quality_rules", drop_poor_documents),
     ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", cut_repeated_passages),
+    ("decontamination", drop_benchmark_leaks),
+    ("tokens", tokenise),
 ]
 
 
