@@ -37,12 +37,10 @@ def test_query_matches_expected_sql(spark, data_root, name, folder):
 
 @pytest.mark.parametrize("name,key", [("approx_daily_active_players", "activity_date"),
                                       ("approx_monthly_active_players", "year_month")])
-def test_approx_counts_within_tolerance(spark, data_root, name, key):
+def test_bitmap_counts_are_exact(spark, data_root, name, key):
     path = os.path.join(data_root, "sf0.01")
     df = getattr(catalog, name)(spark, path)
     got = {r[0]: r[1] for r in df.collect()}
     exact = {r[0]: r[1] for r in duckdb_over(path).sql(expected_sql(name)).fetchall()}
     assert df.columns[0] == key
-    assert set(got) == set(exact)
-    for k, v in exact.items():
-        assert abs(got[k] - v) <= 0.05 * v + 1, (k, got[k], v)
+    assert got == exact

@@ -65,12 +65,13 @@ def test_experiment_monitor_isolates_failures(spark, data_root):
 
 def test_kpi_targets_cover_the_catalogue(spark, data_root):
     out = catalog.kpi_targets(spark, os.path.join(data_root, "sf0.001")).collect()
-    assert [r["kpi"] for r in out] == [k.name for k in scorecard.CATALOGUE]
-    for r, k in zip(out, scorecard.CATALOGUE):
-        assert r["target"] == k.target and r["unit"] == k.unit
-        if k.target is not None and r["value"] is not None:
-            assert r["meets_target"] == (r["value"] >= k.target)
-            assert r["gap_to_target"] == pytest.approx(round(r["value"] - k.target, 2))
+    assert [r["kpi"] for r in out] == list(scorecard.TARGETS)
+    for r in out:
+        unit, target = scorecard.TARGETS[r["kpi"]]
+        assert r["target"] == target and r["unit"] == unit
+        if target is not None and r["value"] is not None:
+            assert r["meets_target"] == (r["value"] >= target)
+            assert r["gap_to_target"] == pytest.approx(round(r["value"] - target, 2))
 
 
 def test_daily_job_stops_on_dirty_extract_before_writing(spark, data_root):

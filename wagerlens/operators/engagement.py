@@ -3,8 +3,8 @@
 A player is active on a date when they placed at least one bet of any status
 that date. Unknown players count; a NULL ``user_id`` is not a player.
 Distinct counts are exact (``count_distinct`` is planned as a two-stage
-aggregate, so the heaviest player collapses map-side) except in the
-``approx_*`` operators, which trade a bounded error for one HyperLogLog pass.
+aggregate, so the heaviest player collapses map-side); the ``approx_*``
+operators, meant for cheap dashboards, merge bitmaps of players instead.
 """
 
 from __future__ import annotations
@@ -60,32 +60,20 @@ def monthly_active_players(bets: DataFrame, start_date, end_date) -> DataFrame:
             .orderBy(F.col("year_month").desc()))
 
 
-# Estimates at or below this are recounted exactly; far above the 100 players
-# under which an exact count is promised, given a 1% relative standard error.
-EXACT_RECOUNT_BELOW = 1000
+def _bitmap_distinct(bets: DataFrame, key, name: str, out: str) -> DataFrame:
+    """Distinct players per ``key``: one bit for each player in bitmaps of 32,768, merged before the shuffle."""
+    bits = (bets.select(key.alias(name), "user_id")
+            .groupBy(name, F.bitmap_bucket_number("user_id").alias("_bucket"))
+            .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("user_id"))).alias("_players")))
+    return bits.groupBy(name).agg(F.coalesce(F.sum("_players"), F.lit(0)).cast("bigint").alias(out))
 
 
-def _approx_distinct(bets: DataFrame, key, name: str, out: str, rsd: float) -> DataFrame:
-    rows = bets.select(key.alias(name), "user_id")
-    approx = rows.groupBy(name).agg(F.approx_count_distinct("user_id", rsd).alias("_approx"))
-    small = approx.where(F.col("_approx") <= EXACT_RECOUNT_BELOW).select(name)
-    exact = (rows.join(small, name, "left_semi")
-             .groupBy(name).agg(F.count_distinct("user_id").alias("_exact")))
-    return (approx.join(exact, name, "left")
-            .select(name, F.coalesce("_exact", "_approx").cast("bigint").alias(out)))
+def approx_daily_active_players(bets: DataFrame) -> DataFrame:
+    """Distinct bettors per placement date in one cheap pass; bitmaps make the count exact at every size."""
+    return _bitmap_distinct(bets, F.to_date("placed_ts"), "activity_date", "approx_dap").orderBy("activity_date")
 
 
-def approx_daily_active_players(bets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct bettors per placement date (HyperLogLog++).
-
-    Dates whose estimate is small are recounted exactly, so small days are
-    exact and large ones are within a few standard errors.
-    """
-    return (_approx_distinct(bets, F.to_date("placed_ts"), "activity_date", "approx_dap", rsd)
-            .orderBy("activity_date"))
-
-
-def approx_monthly_active_players(bets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct bettors per calendar month (HyperLogLog++)."""
-    return (_approx_distinct(bets, year_month(F.to_date("placed_ts")), "year_month", "approx_map", rsd)
+def approx_monthly_active_players(bets: DataFrame) -> DataFrame:
+    """Distinct bettors per calendar month in one cheap pass; bitmaps make the count exact at every size."""
+    return (_bitmap_distinct(bets, year_month(F.to_date("placed_ts")), "year_month", "approx_map")
             .orderBy(F.col("year_month").desc()))

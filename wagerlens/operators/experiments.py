@@ -7,7 +7,6 @@ nothing is pulled into local arrays.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,16 +165,3 @@ def sample_size_plan(experiments: DataFrame, experiment_assignments: DataFrame,
                        F.coalesce("treatment_n", F.lit(0)).cast("bigint").alias("treatment_n"),
                        enough.alias("enough"))
             .orderBy("experiment_id"))
-
-
-def required_sample_size(baseline_rate: float, min_detectable: float, alpha: float = 0.05,
-                         power: float = 0.80) -> int | None:
-    """The same formula for one design, as a plain number."""
-    p1 = baseline_rate
-    p2 = p1 * (1.0 + min_detectable)
-    if p2 == p1 or not (0.0 < p2 < 1.0):
-        return None
-    m = (p1 + p2) / 2.0
-    z_a, z_b = approx_normal_quantile(1.0 - alpha / 2.0), approx_normal_quantile(power)
-    top = z_a * math.sqrt(2.0 * m * (1.0 - m)) + z_b * math.sqrt(p1 * (1.0 - p1) + p2 * (1.0 - p2))
-    return math.ceil(top * top / ((p2 - p1) ** 2))

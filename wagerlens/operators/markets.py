@@ -112,13 +112,14 @@ def sport_performance_split(bets, bet_selections, selections, markets, sport_eve
     u = leg_units(recent, bet_selections, selections, markets, sport_events, competitions, sports)
     # A bets row is identified by (bet_id, status): equal pairs are copies.
     k = F.count(F.lit(1)).over(Window.partitionBy("bet_id", "status")).cast("decimal(20,0)")
-    share = u.select("sport_name", "event_id",
-                     (F.col("stake") / k).alias("_stake"),
-                     (F.coalesce(F.col("actual_payout"), F.lit(0)) / k).alias("_paid"),
-                     (F.lit(1).cast("decimal(20,0)") / k).alias("_unit"))
-    agg = share.groupBy(F.col("sport_name").alias("sport")).agg(
-        F.count_distinct("event_id").alias("events"), F.sum("_unit").alias("_bets"),
-        F.sum("_stake").alias("_staked"), F.sum("_paid").alias("_paid"))
+    # Money is summed exactly per number of legs and divided once, not leg by leg.
+    sums = u.select("sport_name", "event_id", "stake", F.coalesce("actual_payout", F.lit(0)).alias("paid"), k.alias("k")).groupBy(
+        F.col("sport_name").alias("sport"), "event_id", "k").agg(
+        F.sum("stake").alias("stake"), F.sum("paid").alias("paid"), F.count(F.lit(1)).cast("decimal(20,0)").alias("units"))
+    # A third or a seventh has no end as a decimal; twelve places settle which values are exact halves.
+    over_k = lambda col: F.round(F.sum(F.col(col) / F.col("k")), 12)
+    agg = sums.groupBy("sport").agg(F.count_distinct("event_id").alias("events"), over_k("units").alias("_bets"),
+                                    over_k("stake").alias("_staked"), over_k("paid").alias("_paid"))
     ggr = F.col("_staked") - F.col("_paid")
     return (agg.select(
         "sport", "events",

@@ -140,7 +140,7 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
             pdf = tables.get(parent)
             if pdf is None:
                 continue
-            keys = pdf.select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
+            keys = pdf.select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
             missing = (df.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
                        .agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
             parts.append(missing.select(F.lit(order).alias("o"),

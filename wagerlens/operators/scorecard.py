@@ -8,7 +8,6 @@ KPI over a reporting window and sets it against its target.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,44 +22,26 @@ from .retention import retention_cohorts
 from .revenue import daily_ggr, monthly_arpu
 
 
-@dataclass(frozen=True)
-class KPI:
-    name: str
-    display: str
-    description: str
-    unit: str
-    target: float | None
-    tags: list[str] = field(default_factory=list)
-
-
-# The KPI catalogue: name, display name, description, unit, target, tags.
-CATALOGUE: tuple[KPI, ...] = (
-    KPI("ggr_daily", "Daily GGR",
-        "Gross Gaming Revenue: total stakes minus total payouts for settled bets",
-        "currency", None, ["revenue", "core"]),
-    KPI("hold_pct", "Hold %", "GGR as a percentage of total stakes — platform margin",
-        "pct", 6.0, ["revenue", "core"]),
-    KPI("dap", "Daily Active Players", "Unique players who placed at least one bet on a given day",
-        "count", None, ["engagement"]),
-    KPI("map", "Monthly Active Players",
-        "Unique players who placed at least one bet in a calendar month",
-        "count", None, ["engagement"]),
-    KPI("arpu", "ARPU", "Average Revenue Per (active) User in a given month",
-        "currency", None, ["revenue", "engagement"]),
-    KPI("day1_retention", "Day-1 Retention",
-        "% of new bettors who return to place a bet on the following day",
-        "pct", 30.0, ["retention"]),
-    KPI("day7_retention", "Day-7 Retention", "% of new bettors active 7 days after first bet",
-        "pct", 20.0, ["retention"]),
-    KPI("day30_retention", "Day-30 Retention", "% of new bettors active 30 days after first bet",
-        "pct", 12.0, ["retention"]),
-    KPI("ftd_rate", "First Time Deposit Rate", "% of registrations that complete a first deposit",
-        "pct", 40.0, ["acquisition"]),
-    KPI("first_bet_rate", "First Bet Rate", "% of first depositors who place at least one bet",
-        "pct", 75.0, ["acquisition"]),
-)
-
-HOLD_TARGET = next(k.target for k in CATALOGUE if k.name == "hold_pct")
+# Target and unit of each KPI, in report order; None where the business sets no target.
+TARGETS: dict[str, tuple[str, float | None]] = {
+    "ggr_daily": ("currency", None), "hold_pct": ("pct", 6.0), "dap": ("count", None), "map": ("count", None),
+    "arpu": ("currency", None), "day1_retention": ("pct", 30.0), "day7_retention": ("pct", 20.0),
+    "day30_retention": ("pct", 12.0), "ftd_rate": ("pct", 40.0), "first_bet_rate": ("pct", 75.0)}
+
+# How reports show each KPI: title, what the figure is, and the teams' tags.
+LABELS: dict[str, tuple[str, str, str]] = {
+    "ggr_daily": ("Daily GGR", "Mean over settlement dates of stakes kept after paying winners", "revenue core"),
+    "hold_pct": ("Hold %", "Share of settled stakes that was not paid back", "revenue core"),
+    "dap": ("Daily Active Players", "Mean number of different bettors on a date with bets", "engagement"),
+    "map": ("Monthly Active Players", "Mean number of different bettors in a month with bets", "engagement"),
+    "arpu": ("ARPU", "GGR of the period divided by its monthly bettors", "revenue engagement"),
+    "day1_retention": ("Day-1 Retention", "Bettors seen again one day after their first bet of the period", "retention"),
+    "day7_retention": ("Day-7 Retention", "Bettors seen again exactly a week after their first bet", "retention"),
+    "day30_retention": ("Day-30 Retention", "Bettors seen again exactly 30 days after their first bet", "retention"),
+    "ftd_rate": ("First Time Deposit Rate", "Players registered in the period who have deposited since", "acquisition"),
+    "first_bet_rate": ("First Bet Rate", "Depositors among those players who have placed a bet", "acquisition")}
+
+HOLD_TARGET = TARGETS["hold_pct"][1]
 
 CATALOGUE_SCHEMA = StructType([
     StructField("kpi", StringType(), False), StructField("display", StringType(), False),
@@ -73,7 +54,7 @@ SCORECARD_SCHEMA = "kpi string, value double, unit string, target double"
 def kpi_catalogue(spark: SparkSession) -> DataFrame:
     """The ten KPIs as a DataFrame."""
     return spark.createDataFrame(
-        [(k.name, k.display, k.description, k.unit, k.target, list(k.tags)) for k in CATALOGUE],
+        [(kpi, title, text, *TARGETS[kpi], tags.split()) for kpi, (title, text, tags) in LABELS.items()],
         CATALOGUE_SCHEMA)
 
 
@@ -159,7 +140,7 @@ def kpi_targets(bets: DataFrame, players: DataFrame, payments: DataFrame,
     """The catalogue joined with computed values: value, target, gap and whether it is met."""
     spark = bets.sparkSession
     values = kpi_values(bets, players, payments, start_date, end_date)
-    order = F.create_map(*[x for i, k in enumerate(CATALOGUE) for x in (F.lit(k.name), F.lit(i))])
+    order = F.create_map(*[x for i, kpi in enumerate(TARGETS) for x in (F.lit(kpi), F.lit(i))])
     cat = F.broadcast(kpi_catalogue(spark).withColumn("_o", order[F.col("kpi")]))
     out = cat.join(values, "kpi", "left").orderBy("_o")
     return out.select(

@@ -279,15 +279,13 @@ def ab_test_analysis(observations: DataFrame, experiments: DataFrame, alpha: flo
         .orderBy(*GROUP))
 
 
-def summary_table(results: DataFrame) -> DataFrame:
+def summary_table(results: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Report layout of analysis rows: display names, the interval as text, YES/no."""
-    level = results.select("confidence_level").first()
-    name = f"CI {level[0]:.0f}%" if level else "CI 95%"
     ci = F.format_string("[%s, %s]", F.col("ci_lower").cast("string"), F.col("ci_upper").cast("string"))
     return results.select(
         F.col("experiment_name").alias("Experiment"), F.col("metric").alias("Metric"),
         F.col("test_type").alias("Test"), F.col("control_n").alias("Control n"),
         F.col("treatment_n").alias("Treatment n"), F.col("control_mean").alias("Control mean"),
         F.col("treatment_mean").alias("Treatment mean"), F.col("relative_lift").alias("Lift %"),
-        F.col("p_value").alias("p-value"), ci.alias(name),
+        F.col("p_value").alias("p-value"), ci.alias(f"CI {(1 - alpha) * 100:g}%"),
         F.when(F.col("is_significant"), "YES").otherwise("no").alias("Significant"))

@@ -248,6 +248,11 @@ def ab_test_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return stats.ab_test_analysis(_observations(t), t.experiments)
 
 
+def ab_test_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The A/B analysis in the layout of the experiment report."""
+    return stats.summary_table(ab_test_analysis(spark, folder))
+
+
 def proportion_z_test(spark: SparkSession, folder: str) -> DataFrame:
     return stats.proportion_z_test(_observations(tables(spark, folder)))
 

@@ -35,17 +35,17 @@ def materialise_marts(spark: SparkSession, t: BettingTables, target: str) -> Dat
     return write_marts(spark, mart_frames(t), target)
 
 
-def publish_views(t: BettingTables) -> None:
-    """Register the five analytical views for SQL users."""
+def publish_views(t: BettingTables, player_rfm: DataFrame) -> None:
+    """Register the five analytical views for SQL users; ``player_rfm`` is the written mart behind ``v_rfm``."""
     revenue.settled_bets(t.bets, t.players).createOrReplaceTempView("v_settled_bets")
     revenue.daily_ggr(t.bets, t.players).createOrReplaceTempView("v_daily_ggr")
     engagement.player_activity(t.bets).createOrReplaceTempView("v_player_activity")
-    segments.rfm_scores(t.bets).createOrReplaceTempView("v_rfm")
+    player_rfm.createOrReplaceTempView("v_rfm")
     acquisition.acquisition_funnel(t.players, t.payments, t.bets).createOrReplaceTempView("v_acquisition_funnel")
 
 
 def daily_kpi_job(spark: SparkSession, source: str, warehouse: str, ds, fmt: str = "parquet") -> DataFrame:
-    """Load, gate on quality, publish views, rebuild marts; return the 30-day scorecard.
+    """Load, gate on quality, rebuild marts, publish views; return the 30-day scorecard.
 
     The gate runs on the delivered files before anything is written: if a
     check fails, :class:`~wagerlens.operators.quality.QualityGateError`
@@ -61,8 +61,8 @@ def daily_kpi_job(spark: SparkSession, source: str, warehouse: str, ds, fmt: str
     base = warehouse.rstrip("/")
     _, loaded = ingest_betting_tables(spark, source, f"{base}/tables", fmt)
     loaded.publish()
-    publish_views(loaded)
     materialise_marts(spark, loaded, f"{base}/marts")
+    publish_views(loaded, spark.read.parquet(f"{base}/marts/mart_player_rfm.parquet"))
     return scorecard.kpi_scorecard(loaded.bets, loaded.players, run_date)
 
 
