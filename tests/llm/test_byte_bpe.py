@@ -55,12 +55,14 @@ def test_ids_match_on_random_mixtures(known, reference):
 
 def test_digests_of_a_table(spark, reference):
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(TEXTS)], "doc_id long, text string, n_tokens string")
-    got = {r.doc_id: r for r in byte_bpe.token_digests(byte_bpe.encode(docs, RANKS), RANKS).collect()}
+    got = {r.doc_id: r for r in byte_bpe.token_digests(docs, RANKS).collect()}
     for k, text in enumerate(TEXTS):
         ids = reference.encode_ordinary(text or "")
         assert got[k].n_tokens == len(ids)
         assert got[k].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert got[k].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+    ids = {r.doc_id: r.token_ids for r in byte_bpe.encode(docs, RANKS).collect()}
+    assert ids == {k: reference.encode_ordinary(t or "") for k, t in enumerate(TEXTS)}
     assert byte_bpe.encode(docs.limit(0), RANKS).count() == 0
 
 

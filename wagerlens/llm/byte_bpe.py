@@ -162,15 +162,21 @@ def _digester(ranks_file: bytes):
     return run
 
 
-def token_digests(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of encoded documents: decimal ids joined by commas, and the decoded bytes."""
+def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of ``docs`` (doc_id, text): digests of the decimal ids joined by
+    commas, and of the bytes that they decode to.
+
+    Encoding and decoding share one worker and its vocabulary.
+    """
     with open(ranks_path, "rb") as file:
         ranks_file = file.read()
-    return encoded.mapInArrow(_digester(ranks_file), f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, "
-                              "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoder, digester = _encoder(ranks_file), _digester(ranks_file)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: digester(encoder(batches)),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_token_digests(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode the whole documents table; the ranks default to the multilingual file in TOKENIZER_DIR."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return token_digests(encode(spark.read.parquet(f"{folder}/documents.parquet"), ranks_path), ranks_path)
+    return token_digests(spark.read.parquet(f"{folder}/documents.parquet"), ranks_path)

@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.llm.lcp_merge import front_code, front_decode, merge_runs
 from wagerlens.llm.storage import shuffle_partitions, stored
-from wagerlens.llm.text_arrays import pieces, rolling_hashes, span_hashes, text_bytes
+from wagerlens.llm.text_arrays import pieces, rolling_hashes, slices, span_hashes, text_bytes
 
 LENGTH = 200
 _GRAM = 16  # bytes that a position's hash covers
@@ -59,7 +60,7 @@ def _anchor_keys(partitions: int):
     batches, the rest are dealt evenly with key 0 and only pass through.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, texts, places = [], [], []
             for piece in pieces(batch):
                 data, offsets = text_bytes(piece.column("text"))
@@ -115,7 +116,7 @@ def _suffix_runs(partitions: int):
     bytes go out once, marked as repeated; the spans of the others are known and pass through in ``spans``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found: dict[tuple[bytes, bytes], list] = {}
             spans, seen = [], {}
             for piece in pieces(batch):
@@ -243,6 +244,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc", "kept_bytes", "n_bytes", "n_removed", "n_spans"])
 
 
+def _with_spans(docs: DataFrame) -> DataFrame:
+    """(doc, text, spans): the columns but ``text`` in a struct, and the repeated spans of the text."""
+    rest = [f"`{c}`" for c in docs.columns if c != "text"]
+    keyed = docs.select(F.struct(*rest).alias("doc"), "text", F.xxhash64("text").alias("text_key"))
+    spans = stored(repeated_spans(keyed.where("octet_length(text) >= 200").select("text_key", "text")), "spans")
+    return keyed.join(spans, "text_key", "left").select("doc", "text", "spans")
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc, kept_bytes, n_bytes, n_removed, n_spans) for each row of ``docs``; ``doc`` holds its columns but ``text``.
 
@@ -250,17 +259,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     All copies of a repeated passage go. Null and short texts lose nothing; a null text counts as empty. What is
     left can break a UTF-8 character; ``n_removed`` tells which texts changed.
     """
-    rest = [f"`{c}`" for c in docs.columns if c != "text"]
-    keyed = docs.select(F.struct(*rest).alias("doc"), "text", F.xxhash64("text").alias("text_key"))
-    spans = stored(repeated_spans(keyed.where("octet_length(text) >= 200").select("text_key", "text")), "spans")
-    return keyed.join(spans, "text_key", "left").select("doc", "text", "spans").mapInArrow(
-        _cut, f"doc {keyed.schema['doc'].dataType.simpleString()}, "
-        "kept_bytes binary, n_bytes long, n_removed long, n_spans long")
+    table = _with_spans(docs)
+    return table.mapInArrow(_cut, f"doc {table.schema['doc'].dataType.simpleString()}, "
+                            "kept_bytes binary, n_bytes long, n_removed long, n_spans long")
 
 
 def _readable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """kept_bytes as text, without the parts of characters that a cut has left."""
-    for batch in batches:
+    """What is left as text, without the parts of characters at a cut; texts removed as a whole go."""
+    for batch in _cut(batches):
+        batch = batch.filter(pc.or_(pc.equal(batch.column("n_removed"), 0), pc.less(batch.column("n_removed"), batch.column("n_bytes"))))
         texts = [b.decode("utf-8", "ignore") for b in batch.column("kept_bytes").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], names=["doc", "text"])
 
@@ -270,8 +277,8 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     Null texts become empty. Other columns stay as they are.
     """
-    left = without_repeats(docs).where("n_removed = 0 or n_removed < n_bytes").select("doc", "kept_bytes")
-    left = left.mapInArrow(_readable, f"doc {left.schema['doc'].dataType.simpleString()}, text string")
+    table = _with_spans(docs)
+    left = table.mapInArrow(_readable, f"doc {table.schema['doc'].dataType.simpleString()}, text string")
     return left.select(*(F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))
 
 

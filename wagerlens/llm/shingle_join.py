@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wagerlens.llm.components import connected_components
 from wagerlens.llm.storage import shuffle_partitions, stored
-from wagerlens.llm.text_arrays import mix, pieces, shingle_sets
+from wagerlens.llm.text_arrays import mix, pieces, shingle_sets, slices
 
 WIDTH = 5
 SIMILARITY = 80  # percent
@@ -55,11 +55,11 @@ def _profiles(width: int):
 def _keys_by_partition(width: int, partitions: int):
     """Rows (part, keys, owners): the shingles of a batch dealt to partitions by value, with the class that has each.
 
-    A shingle that several classes of the batch have is sent once, under owner 0, so that a phrase found
+    A shingle that several classes of a slice have is sent once, under owner 0, so that a phrase found
     everywhere costs one key for each batch.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             classes = {}
             for piece in pieces(batch):
                 for shingles in shingle_sets(piece, width):

@@ -7,11 +7,12 @@ a probability of about 2^-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
+SLICE_BYTES = 8 << 20  # of text that a task gathers before it passes results on
 PIECE_BYTES = 2 << 20  # texts are handled in pieces of about this size, which keeps the arrays in cache
 
 _SPACE = np.zeros(256, bool)
@@ -68,6 +69,12 @@ def pieces(batch: pa.RecordBatch, column: str = "text", size: int = PIECE_BYTES)
         start = stop
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows in slices of about ``SLICE_BYTES`` of text, however much a batch holds."""
+    for batch in batches:
+        yield from pieces(batch, size=SLICE_BYTES)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z lower-cased."""
     return _LOWER[data]
