@@ -17,7 +17,9 @@ from .conftest import canonical_rows
 def test_restarted_stream_counts_every_row_once(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "sf0.01")
     bets = pq.read_table(os.path.join(folder, "bets.parquet"))
-    cut = pc.less(bets["placed_ts"], dt.datetime(2024, 4, 1))
+    # Some bets placed before the cut are held back and arrive late, with the second delivery.
+    late = pc.equal(pc.bit_wise_and(bets["bet_id"], 7), 0)
+    cut = pc.and_(pc.less(bets["placed_ts"], dt.datetime(2024, 4, 1)), pc.invert(late))
     deliveries = tmp_path / "deliveries"
     deliveries.mkdir()
     pq.write_table(bets.filter(cut), deliveries / "part-1.parquet")
@@ -26,12 +28,15 @@ def test_restarted_stream_counts_every_row_once(spark, data_root, tmp_path):
 
     first = bet_stream.run_daily_ggr(spark, str(deliveries), out, state).collect()
     batch_bets = load_tables(spark, folder).bets
-    early = batch_bets.where("placed_ts < timestamp_ntz'2024-04-01 00:00:00'")
+    early = batch_bets.where("placed_ts < timestamp_ntz'2024-04-01 00:00:00' and bet_id & 7 <> 0")
     assert canonical_rows(first) == canonical_rows(
         bet_stream.finish_daily_ggr(bet_stream.daily_ggr_state(early)).collect())
     bet_stream.run_daily_active_players(spark, str(deliveries), dout, dstate).collect()
 
-    # A second delivery (including late rows placed before the first cut) arrives; the queries restart.
+    qout, qstate, as_of = str(tmp_path / "qout"), str(tmp_path / "qstate"), dt.datetime(2024, 7, 5)
+    bet_stream.run_quality_counts(spark, str(deliveries), qout, qstate, as_of).collect()
+
+    # The second delivery arrives; the queries restart.
     pq.write_table(bets.filter(pc.invert(pc.fill_null(cut, False))), deliveries / "part-2.parquet")
     second = bet_stream.run_daily_ggr(spark, str(deliveries), out, state).collect()
     want = bet_stream.finish_daily_ggr(bet_stream.daily_ggr_state(batch_bets)).collect()
@@ -39,3 +44,7 @@ def test_restarted_stream_counts_every_row_once(spark, data_root, tmp_path):
     dap = bet_stream.run_daily_active_players(spark, str(deliveries), dout, dstate).collect()
     want_dap = bet_stream.daily_active_state(batch_bets).collect()
     assert canonical_rows(dap) == canonical_rows(want_dap)
+    quality = bet_stream.run_quality_counts(spark, str(deliveries), qout, qstate, as_of).collect()
+    want_quality = bet_stream.finish_quality(
+        bet_stream.quality_state(batch_bets, as_of), bet_stream.distinct_bet_state(batch_bets)).collect()
+    assert canonical_rows(quality) == canonical_rows(want_quality)

@@ -208,13 +208,19 @@ def odds_bracket(odds: Column) -> Column:
 
 
 def odds_calibration(bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
-    """Implied probability against the actual win rate of decided legs, per odds bracket."""
+    """Implied probability against the actual win rate of decided legs, per odds bracket.
+
+    Legs are first counted by price, so the exact arithmetic runs once for each distinct price.
+    """
     decided = selections.where(F.col("result").isNotNull()).select("selection_id", "result")
     legs = bet_selections.select("selection_id", "odds_at_place").join(decided, "selection_id", "inner")
-    u = implied_units(F.col("odds_at_place"))
-    agg = legs.groupBy(odds_bracket(F.col("odds_at_place")).alias("odds_bracket")).agg(
-        F.count(F.lit(1)).alias("selections"), F.sum(u).alias("_s"), F.count(u).alias("_c"),
-        F.count_if(F.col("result") == "win").alias("_w"), F.avg("odds_at_place").alias("_mean"))
+    prices = legs.groupBy("odds_at_place").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("result") == "win").alias("won"))
+    price, u = F.col("odds_at_place"), implied_units(F.col("odds_at_place"))
+    agg = prices.groupBy(odds_bracket(price).alias("odds_bracket")).agg(
+        F.sum("n").alias("selections"), F.sum((u * F.col("n")).cast("decimal(28,0)")).alias("_s"),
+        F.coalesce(F.sum(F.when(u.isNotNull(), F.col("n"))), F.lit(0)).alias("_c"), F.sum("won").alias("_w"),
+        F.try_divide(F.sum(price.cast("double") * F.col("n")), F.sum(F.when(price.isNotNull(), F.col("n")))).alias("_mean"))
     delta_num = _wide("_w") * _wide("_c") * F.lit(_BILLION) - F.col("_s") * _wide("selections")
     delta_den = _wide("selections") * _wide("_c") * F.lit(_BILLION)
     return (agg.select("odds_bracket", "selections",
