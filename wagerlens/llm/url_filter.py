@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagerlens.llm.reputation import posterior_deviation, posterior_mean, shrunk
+from wagerlens.llm.storage import stored
 
 # A rule names a host, with all its subdomains, and the start of a path. The longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -42,13 +43,15 @@ def host_reputations(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     labels = outcomes.groupBy("page_id").agg(F.max("bad").alias("bad"))
     hosts = pages.select("page_id", "host").join(labels, "page_id", "left").groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    hosts = hosts.withColumns({"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)})
+    # Every level below reads these counts again, so they are written once.
+    hosts = stored(hosts.withColumns(
+        {"suffix": F.substring_index("host", ".", -1), "domain": F.substring_index("host", ".", -2)}), "hosts")
     total = lambda table, *keys: table.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     overall = hosts.agg(F.coalesce(F.sum("bad") / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.0)).alias("rate")).scalar()
     suffixes = shrunk(total(hosts, "suffix").withColumn("prior", overall), "prior").select(
         "suffix", posterior_mean().alias("prior"))
-    domains = shrunk(total(hosts, "suffix", "domain").join(suffixes, "suffix"), "prior").select(
-        "domain", posterior_mean().alias("prior"))
+    domains = stored(shrunk(total(hosts, "suffix", "domain").join(suffixes, "suffix"), "prior").select(
+        "domain", posterior_mean().alias("prior")), "domains")
     return shrunk(hosts.join(domains, "domain"), "prior").select(
         "host", "n", "bad", posterior_mean().alias("rate"),
         (posterior_mean() - DEVIATIONS * posterior_deviation()).alias("lower_bound"))
