@@ -73,8 +73,8 @@ def bet_leg_enrichment(bets: DataFrame, bet_selections: DataFrame, selections: D
                     "sport_id", "sport_name")
 
 
-def settle_bets(bets: DataFrame, bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
-    """Price and settle every bet from its legs.
+def priced_legs(bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
+    """(bet_id, legs, combined, settled_status) of every bet with legs.
 
     A repeated (bet, selection) pair counts once with its smallest odds. The
     combined odds are the exact decimal product of the leg odds, rounded half
@@ -108,11 +108,13 @@ def settle_bets(bets: DataFrame, bet_selections: DataFrame, selections: DataFram
                       F.coalesce(exact.cast("decimal(38,3)"), floating.cast("decimal(38,3)")))
     status = (F.when(F.col("_lost"), "lost").when(F.col("_open"), "pending")
               .when(F.col("_void"), "void").otherwise("won"))
+    return per_bet.select("bet_id", F.col("legs").cast("bigint").alias("legs"), combined.alias("combined"),
+                          status.alias("settled_status"))
+
+
+def settle_bets(bets: DataFrame, bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
+    """Price and settle every bet from its legs, with the payout that its stake would earn."""
     stakes = bets.groupBy("bet_id").agg(F.max("stake").alias("stake"))
-    priced = (per_bet.withColumn("combined", combined)
-              .join(stakes, "bet_id", "left"))
-    return priced.select(
-        "bet_id", F.col("legs").cast("bigint").alias("legs"),
-        F.col("combined").cast("double").alias("combined_odds"),
-        status.alias("settled_status"),
+    return priced_legs(bet_selections, selections).join(stakes, "bet_id", "left").select(
+        "bet_id", "legs", F.col("combined").cast("double").alias("combined_odds"), "settled_status",
         F.round(F.col("stake") * F.col("combined"), 2).cast("double").alias("potential_payout"))

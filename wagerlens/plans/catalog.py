@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (acquisition, engagement, experiments, legs, markets, quality, retention,
+from ..operators import (acquisition, bet_records, churn_risk as churn, engagement, experiments, legs, markets, quality, retention,
                          revenue, scorecard, segments, stats)
 from ..session import scratch_path
 from ..sources import sinks
@@ -34,6 +34,8 @@ AS_OF = dt.datetime(2024, 7, 1)
 SCORECARD_DATE = dt.date(2024, 6, 30)
 # Quality checks run a month later, once late settlements have arrived.
 QUALITY_AS_OF = dt.datetime(2024, 7, 31)
+# Players are scored a month before the extract ends, so that what followed can be compared.
+CHURN_AS_OF = dt.datetime(2024, 6, 1)
 # Run date of the daily and weekly batches.
 RUN_DATE = dt.date(2024, 7, 1)
 
@@ -278,6 +280,35 @@ def materialise_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.materialise_marts(spark, tables(spark, folder), scratch_path(spark, "marts"))
 
 
+def clean_bets_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per bet, from the clean and the quarantine table that the job writes."""
+    t = tables(spark, folder)
+    return jobs.clean_bets_job(spark, t.bets, t.players, scratch_path(spark, "clean-bets"), QUALITY_AS_OF)
+
+
+def churn_risk_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each recently active player places no bet in the next 30 days."""
+    return churn.churn_risk(tables(spark, folder).bets, CHURN_AS_OF)
+
+
+def player_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Account statement of every player."""
+    t = tables(spark, folder)
+    return bet_records.player_statement(t.payments, t.bets)
+
+
+def settlement_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Bets whose recorded status or payout differs from what their legs imply."""
+    t = tables(spark, folder)
+    return bet_records.settlement_reconciliation(t.bets, t.bet_selections, t.selections)
+
+
+def open_liability(spark: SparkSession, folder: str) -> DataFrame:
+    """Open bets, stakes and potential payouts per undecided selection and currency."""
+    t = tables(spark, folder)
+    return bet_records.open_liability(t.bets, t.bet_selections, t.selections, t.markets)
+
+
 def experiment_monitor_job(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return jobs.experiment_monitor(t.experiments, t.experiment_assignments, t.bets, t.payments)

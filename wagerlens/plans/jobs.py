@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
 from ..functions.numeric import round_ratio
-from ..operators import acquisition, engagement, experiments, quality, retention, revenue, scorecard, segments, stats
-from ..sources.sinks import ingest_betting_tables, write_marts
+from ..operators import (acquisition, bet_records, engagement, experiments, quality, retention, revenue, scorecard,
+                         segments, stats)
+from ..session import scratch_path
+from ..sources.sinks import ingest_betting_tables, table_path, write_marts
 from ..sources.tables import BettingTables, load_tables
 
 MART_NAMES = ("mart_daily_ggr", "mart_player_rfm", "mart_acquisition_funnel")
@@ -139,3 +141,20 @@ def experiment_monitor(experiments_df: DataFrame, assignments: DataFrame, bets:
     out = out.withColumn("error", error)
     cols = [F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in MONITOR_STATS]
     return out.select("experiment_id", "experiment_name", "metric", *cols, "error").orderBy("experiment_id")
+
+
+def clean_bets_job(spark: SparkSession, bets: DataFrame, players: DataFrame, target: str, as_of) -> DataFrame:
+    """Split the current bets into the tables ``clean_bets`` and ``quarantined_bets`` of ``target``.
+
+    Quarantined bets keep the names of the checks they fail. A rerun replaces both tables. Returns all bets,
+    read back from the two.
+    """
+    staged = scratch_path(spark, "checked-bets")
+    bet_records.checked_bets(bets, players, as_of).write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    passed = F.size("failed_checks") == 0
+    clean, quarantine = (table_path(target, name) for name in ("clean_bets", "quarantined_bets"))
+    checked.where(passed).drop("failed_checks").write.mode("overwrite").parquet(clean)
+    checked.where(~passed).write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(clean).withColumn("failed_checks", F.array().cast("array<string>")).unionByName(
+        spark.read.parquet(quarantine))
