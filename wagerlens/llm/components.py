@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wagerlens.llm.storage import stored
@@ -45,8 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = labels.join(near, "node").select(
             "node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
         jump = labels.select(F.col("node").alias("via"), F.col("component").alias("far"))
-        step = stored(least.join(jump, "via").select(
-            "node", "old", F.least("via", "far").alias("component")), "labels")
-        labels = step.select("node", "component")
-        if step.where("old <> component").isEmpty():
+        changes = Observation()
+        step = least.join(jump, "via").select("node", "old", F.least("via", "far").alias("component"))
+        labels = stored(step.observe(changes, F.count_if(F.col("old") != F.col("component")).alias("n")), "labels")
+        labels = labels.select("node", "component")
+        if not changes.get["n"]:
             return labels

@@ -76,7 +76,7 @@ def _keys_by_partition(width: int, partitions: int):
             owners = np.where(alone, owners, np.uint32(0))[first]
             keys = keys[first]
             part = (keys >> np.uint64(32)) % np.uint64(partitions)
-            order = np.lexsort((owners, part))
+            order = np.argsort(part << np.uint64(32) | owners)
             part, owners, keys = part[order], owners[order], keys[order].astype(np.uint32)
             cuts = np.searchsorted(part, np.arange(partitions + 1))
             ids = np.concatenate([[0], np.fromiter(classes, np.int64, len(classes))])
@@ -167,18 +167,18 @@ def _may_link(a: str, b: str):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """The component pairs (a, b) that a pair of similar enough sets (x, y) links."""
     side = lambda k: sets.select(F.col("set_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("shared").alias(f"s_{k}"))
-    both = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(
-        100 * both >= SIMILARITY * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+    both = F.size(F.array_intersect("s_x", "s_y"))
+    return pairs.join(side("x"), "x").join(side("y"), "y").where(
+        100 * both >= SIMILARITY * (F.col("n_x") + F.col("n_y") - both)).select("a", "b").distinct()
 
 
-def _labelled(sets: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return sets.withColumn("component", F.col("set_id"))
-    labels = connected_components(links).withColumnRenamed("node", "set_id")
-    return sets.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+def _joined(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``sets`` with the components that ``links`` connect under their least id."""
+    labels = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("least"))
+    return sets.join(labels, "component", "left").withColumn(
+        "component", F.coalesce("least", "component")).drop("least")
 
 
 def _groups(sets: DataFrame) -> DataFrame:
@@ -208,10 +208,12 @@ def _pivot_pairs(sets: DataFrame, turn: int) -> DataFrame:
     pivots = pivots.select("token", F.explode(F.array_distinct("pivots")).alias("p"))
     across = lists.alias("x").join(pivots.select("token", "p.*").alias("y"), "token").where(
         (F.col("x.component") != F.col("y.component")) & _may_link("x", "y"))
-    within = sets.alias("x").join(
-        groups.groupBy("group_id").agg(F.min("set_id").alias("head")), "group_id").where("x.set_id <> head")
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return across.select(*pair("x.set_id", "y.set_id")).union(within.select(*pair("x.set_id", "head"))).distinct()
+    heads = groups.groupBy("group_id").agg(F.min(F.struct("set_id", "component")).alias("y"))
+    within = sets.alias("x").join(heads, "group_id").where("x.component <> y.component")
+    swap = F.col("x.set_id") > F.col("y.set_id")
+    pair = [F.when(swap, F.col(f"{p}.{c}")).otherwise(F.col(f"{q}.{c}")).alias(name) for p, q, c, name in (
+        ("y", "x", "set_id", "x"), ("x", "y", "set_id", "y"), ("y", "x", "component", "a"), ("x", "y", "component", "b"))]
+    return across.select(*pair).union(within.select(*pair)).distinct()
 
 
 def _all_pairs_left(sets: DataFrame) -> DataFrame:
@@ -228,7 +230,8 @@ def _all_pairs_left(sets: DataFrame) -> DataFrame:
     members = sets.select("group_id", "component", "set_id", "n", *_BITMAPS)
     return pairs.join(members.alias("x"), (F.col("gx") == F.col("x.group_id")) & (F.col("cx") == F.col("x.component"))).join(
         members.alias("y"), (F.col("gy") == F.col("y.group_id")) & (F.col("cy") == F.col("y.component"))).where(
-        _may_link("x", "y")).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+        _may_link("x", "y")).select(
+        F.col("x.set_id").alias("x"), F.col("y.set_id").alias("y"), F.col("cx").alias("a"), F.col("cy").alias("b"))
 
 
 def near_duplicate_components(docs: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -242,13 +245,11 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     profiles = stored(docs.mapInArrow(_profiles(width), "doc_id long, set_id long, n_shingles long"), "profiles")
     sets = _candidate_sets(docs, profiles, width)
-    links = None
+    labelled = sets.withColumn("component", F.col("set_id"))
     for turn in range(PIVOT_ROUNDS + 1):
-        labelled = stored(_labelled(sets, links), "labelled")
         pairs = _pivot_pairs(labelled, turn) if turn < PIVOT_ROUNDS else _all_pairs_left(labelled)
-        found = stored(_verified(pairs, sets), "links")
-        links = found if links is None else links.union(found)
-    labels = connected_components(links).select(F.col("node").alias("set_id"), "component")
+        labelled = stored(_joined(labelled, _verified(pairs, sets)), "labelled")
+    labels = labelled.select("set_id", "component")
     known = profiles.groupBy("set_id").agg(F.min("doc_id").alias("least"))
     classes = known.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
