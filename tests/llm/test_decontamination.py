@@ -57,3 +57,24 @@ def test_a_leak_in_every_document_and_many_blocks(spark, monkeypatch):
     docs = spark.createDataFrame([(k, f"start {items[3]} end") for k in range(50)], "doc_id long, text string")
     got = decontamination.leaks(docs, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id, r.score) for r in got) == [(k, 3, 1.0) for k in range(50)]
+
+
+def test_every_edited_copy_with_the_least_score_is_found(spark):
+    rng = random.Random(4)
+    items = [[f"w{rng.randrange(300)}" for _ in range(n)] for n in [*range(1, 9), *rng.choices(range(9, 50), k=32)]]
+    items.append([f"v{j}" for j in range(30)])
+    texts = [" ".join("edited" if j % 6 == 5 else w for j, w in enumerate(items[-1]))]
+    for k in range(160):
+        copy = []
+        for word in items[k % 40]:
+            edit = rng.random() / (0.1 + k % 7 / 10)
+            copy += [word] if edit > 0.5 else [f"w{rng.randrange(300)}"] if edit > 0.3 else [word, "added"] if edit > 0.1 else []
+        texts.append(" ".join([*(f"w{rng.randrange(300)}" for _ in range(rng.randrange(60))), *copy, "end"]))
+    known = {w: n for n, w in enumerate({w for t in [*texts, *map(" ".join, items)] for w in t.split()})}
+    coded = lambda sequence: np.array([known[w] for w in sequence])
+    want = {(d, i): score for d, t in enumerate(texts) for i, item in enumerate(items)
+            if (score := decontamination.alignment_score(coded(item), coded(t.split()))) >= decontamination.LEAST_SCORE}
+    assert want[0, 40] == 46 / 60  # 25 words match, 4 between them don't
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.score for r in decontamination.leaks(docs, benchmark).collect()} == want

@@ -1,15 +1,17 @@
 """Find test items of a benchmark in training documents, edited copies included.
 
-Runs of words (*seeds*) lead from documents to items. Of every few neighbouring seeds of an item only the one that
-is rarest in the corpus is used, so common phrases cost little and yet any unedited stretch of some words is
-found. A Smith-Waterman alignment of the item with the document's words around the seeds then gives the score.
-Words are lower-cased and have no punctuation.
+Pairs of neighbouring words (*seeds*) lead from documents to items. A copy that scores high enough keeps a known
+number of the item's pairs intact, wherever it was edited. So one less than that number of pairs can be left out,
+those most frequent in the corpus, and every such copy is still found by one of the others. Items too short for that
+are found by single words. A Smith-Waterman alignment of the item with the document's words around the seeds then
+gives the score. Words are lower-cased and have no punctuation.
 
 Items are sent to the tasks in blocks of bounded size, with one pass over the documents for each block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,8 +22,6 @@ from pyspark.sql import functions as F
 
 from wagerlens.llm.text_arrays import gram_hashes, lower_ascii, pieces, span_hashes, text_bytes, word_spans
 
-SEED_WORDS = 4
-STRETCH = 4  # neighbouring seeds of which the rarest is used
 LEAST_SCORE = 0.6  # of the score of an unedited copy
 BLOCK_BYTES = 16 << 20  # of item texts sent to the tasks at once
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -50,15 +50,37 @@ def alignment_score(item: np.ndarray, text: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
+def intact_seeds(size: int) -> tuple[int, int]:
+    """Words in a seed of an item of ``size`` words, and how many of its seeds any copy with the least score has intact.
+
+    With m matches and e edits the score is (2m - e) / 2size, and the matches lie in at most e + 1 runs. So at least
+    m - e - 1 neighbouring pairs match, which is least if all words do.
+    """
+    pairs = math.ceil((2 * LEAST_SCORE - 1) * size - 1 - 1e-9)
+    return (2, pairs) if pairs > 0 else (1, math.ceil(LEAST_SCORE * size - 1e-9))
+
+
+def _seeds(words: np.ndarray, first: np.ndarray, widths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs of so many words, the number of each one's first word, and its text."""
+    parts = []
+    for width in widths:
+        seeds, start = gram_hashes(words, first, width)
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(start))
+        parts.append((seeds, first[owner] + np.arange(len(seeds)) - start[owner], owner))
+    return tuple(np.concatenate(p) for p in zip(*parts))
+
+
 class _Items:
     """Items of a block with their seeds, sorted by hash."""
 
     def __init__(self, ids: pa.Array, texts: pa.Array):
         self.ids = ids
         self.words, self.first = words(texts)
-        seeds, first = gram_hashes(self.words, self.first, SEED_WORDS)
-        owner = np.repeat(np.arange(len(ids)), np.diff(first))
-        self._take(seeds, owner, np.arange(len(seeds)) - first[owner])
+        width, self.intact = np.array([intact_seeds(n) for n in np.diff(self.first).tolist()], np.int64).reshape(-1, 2).T
+        self.widths = np.unique(width).tolist() or [2]
+        parts = [_seeds(self.words, self.first, [w]) for w in self.widths]
+        seeds, word, owner = (np.concatenate([p[k][width[p[2]] == w] for w, p in zip(self.widths, parts)]) for k in range(3))
+        self._take(seeds, owner, word - self.first[owner])
 
     def _take(self, seeds: np.ndarray, owner: np.ndarray, place: np.ndarray) -> None:
         order = np.argsort(seeds, kind="stable")
@@ -66,17 +88,13 @@ class _Items:
         self.distinct, self.start = np.unique(self.seeds, return_index=True)
         self.end = np.append(self.start[1:], len(self.seeds))
 
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep, of every ``STRETCH`` neighbouring seeds of an item, the one with the fewest uses."""
-        order = np.lexsort((self.place, self.owner))
+    def leave_out_frequent(self, counts: dict[int, int]) -> None:
+        """Leave out as many of each item's most frequent seeds as no copy can do without, less one."""
+        uses = np.array([counts.get(s, 0) for s in self.seeds.view(np.int64).tolist()], np.int64)
+        order = np.lexsort((-uses, self.owner))
         owner = self.owner[order]
-        uses = np.array([counts.get(s, 0) for s in self.seeds[order].view(np.int64).tolist()], np.int64)
-        keep = np.zeros(len(order), bool)
-        for k in np.unique(owner):
-            a, b = np.searchsorted(owner, [k, k + 1])
-            for at in range(a, max(a + 1, b - STRETCH + 1)):
-                keep[at + int(np.argmin(uses[at:min(b, at + STRETCH)]))] = True
-        kept = order[keep]
+        rank = np.arange(len(order)) - np.searchsorted(owner, owner)
+        kept = order[(rank >= self.intact[owner] - 1) & (uses[order] > 0)]
         self._take(self.seeds[kept], self.owner[kept], self.place[kept])
 
     def found(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +111,7 @@ def _seed_counts(items: _Items):
         total = np.zeros(len(items.distinct), np.int64)
         for batch in batches:
             for piece in pieces(batch):
-                seeds, _ = gram_hashes(*words(piece.column("text")), SEED_WORDS)
+                seeds, _, _ = _seeds(*words(piece.column("text")), items.widths)
                 total += np.bincount(items.found(seeds)[1], minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(items.distinct[used].view(np.int64)), pa.array(total[used])], names=["seed", "uses"])
@@ -105,17 +123,16 @@ def _aligned(items: _Items):
         for batch in batches:
             for piece in pieces(batch):
                 own, first = words(piece.column("text"))
-                seeds, first_seed = gram_hashes(own, first, SEED_WORDS)
+                seeds, place, owner = _seeds(own, first, items.widths)
                 at, number = items.found(seeds)
                 windows: dict[tuple[int, int], list[list[int]]] = {}
-                for a, n in zip(at.tolist(), number.tolist()):
-                    doc = int(np.searchsorted(first_seed, a, "right")) - 1
-                    word = int(first[doc]) + a - int(first_seed[doc])
+                for doc, word, n in zip(owner[at].tolist(), place[at].tolist(), number.tolist()):
                     for k in range(items.start[n], items.end[n]):
                         item = int(items.owner[k])
                         size = int(items.first[item + 1] - items.first[item])
-                        low = word - int(items.place[k]) - size // 2
-                        span = [max(int(first[doc]), low), min(int(first[doc + 1]), low + 2 * size + 1)]
+                        low = word - int(items.place[k])
+                        more = math.ceil(2 * (1 - LEAST_SCORE) * size)  # words that a copy can have between the item's
+                        span = [max(int(first[doc]), low - more), min(int(first[doc + 1]), low + size + more)]
                         spans = windows.setdefault((doc, item), [])
                         if spans and spans[-1][0] <= span[0] <= spans[-1][1]:
                             spans[-1][1] = max(spans[-1][1], span[1])
@@ -153,7 +170,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             "item_id", "text").toArrow().combine_chunks()
         items = _Items(*(pa.concat_arrays(table[c].chunks) if table.num_rows else pa.array([], table.schema.field(c).type) for c in ("item_id", "text")))
         counts = docs.mapInArrow(_seed_counts(items), "seed long, uses long").groupBy("seed").agg(F.sum("uses").alias("uses"))
-        items.keep_rarest({r.seed: r.uses for r in counts.collect()})  # at most the block's own seeds
+        items.leave_out_frequent({r.seed: r.uses for r in counts.collect()})  # at most the block's own seeds
         found.append(docs.mapInArrow(_aligned(items), ", ".join(
             f"{c} {t.schema[c].dataType.simpleString()}" for c, t in (("doc_id", docs), ("item_id", benchmark))) + ", score double"))
     return reduce(DataFrame.union, found)
