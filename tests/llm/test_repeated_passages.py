@@ -46,6 +46,17 @@ def test_removed_bytes_match_brute_force(spark):
     assert left[2].text == "short" and left[0].text == "" and left[2].spans == "clash"
 
 
+def test_copies_of_a_text_are_one_span_however_many(spark):
+    rng = random.Random(5)
+    text, other = made_up(rng, 3000), made_up(rng, 500)
+    texts = [(1, text)] * 300 + [(2, other + text[1000:1400] + other[::-1])]
+    got = {r.text_key: [tuple(s) for s in r.spans] for r in repeated_passages.repeated_spans(
+        spark.createDataFrame(texts, "text_key long, text string").repartition(6)).collect()}
+    assert got[1] == [(0, len(text.encode()))]
+    start = len(other.encode())
+    assert min(a for a, _ in got[2]) <= start and max(b for _, b in got[2]) >= start + len(text[1000:1400].encode())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.without_repeats(docs).count() == 0

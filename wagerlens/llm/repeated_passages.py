@@ -10,7 +10,8 @@ anchors, with a long common prefix.
    a loser tree that knows their common prefixes.
 3. Windows of neighbours with a long enough common prefix are compared whole; repeated ones become spans.
 
-Texts are named by a hash of their content: what is repeated in one copy of a text is repeated in all.
+Texts are named by a hash of their content. Copies of a text are repeated as a whole, and only one of them is
+searched, for what it shares with other texts.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def _suffix_runs(partitions: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found: dict[tuple[bytes, bytes], list] = {}
-            spans, seen = [], {}
+            spans = []
             for piece in pieces(batch):
                 data, offsets = text_bytes(piece.column("text"))
                 at, low, high = anchors(data, offsets)
@@ -126,9 +127,7 @@ def _suffix_runs(partitions: int):
                 names = piece.column("text_key").to_pylist()
                 place_lists = piece.column("places").to_numpy(zero_copy_only=False)
                 wanted = np.concatenate([np.asarray(p) + o for p, o in zip(place_lists, offsets)])
-                copies = [seen.setdefault(n, (id(piece), k)) != (id(piece), k) for k, n in enumerate(names)]
-                use = np.isin(at, wanted) & ~np.array(copies)[row]
-                spans += [(n, 0, int(offsets[k + 1] - offsets[k])) for k, n in enumerate(names) if copies[k]]
+                use = np.isin(at, wanted)
                 whole = data.tobytes()
                 for a, lo, hi, r in zip(at[use].tolist(), low[use].tolist(), high[use].tolist(), row[use].tolist()):
                     key = whole[a:hi + LENGTH], whole[lo:a]
@@ -214,13 +213,19 @@ def _merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_key, spans): for texts (text_key, text), the array of [start, end) bytes of repeated 200-byte windows."""
     parts = shuffle_partitions(texts)
+    texts = texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    copied = texts.where("copies > 1").select(
+        "text_key", F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("end"), F.lit(True).alias("whole"))
+    texts = texts.select("text_key", "text")
     places = (texts.mapInArrow(_anchor_keys(parts), "part int, keys binary, texts binary, places binary, known binary")
               .repartitionById(parts, "part").mapInArrow(_repeated_anchors, "text_key long, places array<int>")
               .groupBy("text_key").agg(F.flatten(F.collect_list("places")).alias("places")))
     spans = (texts.join(places, "text_key").mapInArrow(
         _suffix_runs(parts), "part int, prefixes binary, lengths binary, tails binary, befores binary, refs binary, spans binary")
         .repartitionById(parts, "part").mapInArrow(_merged_spans, "text_key long, start long, end long"))
-    return spans.distinct().groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    span = F.struct("start", "end")
+    return spans.distinct().withColumn("whole", F.lit(False)).union(copied).groupBy("text_key").agg(
+        F.when(F.max("whole"), F.array(F.max_by(span, "whole"))).otherwise(F.array_sort(F.collect_list(span))).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
