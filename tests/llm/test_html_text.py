@@ -20,6 +20,10 @@ CASES = [
     ("<pre>a\n  b</pre>c", "a\n  b\n\nc"), ("a <!-- b > <p> --> c", "a c"), ("1 < 2 <3", "1 < 2 <3"),
     ('<a title="x > y">t</a> <a href=\'">\'>u</a>', "t u"), ("a</p>b</div></li>c", "a\n\nbc"), ("x<a", "x"),
     ("<p>a <i>b</i> <i> c</i></p>  <p> d </p>", "a b c\n\nd"), ("<div>é&nbsp;&#8364;</div>", "é €"),
+    ('<div title="a hidden gem">a</div><nav class="menu hidden md:block">b</nav>', "a\nb"),
+    ("<b data-x=' style=\"display:none\"'>a</b><b HIDDEN=''>b</b><b style=display:none>c</b><b style='--display:none'>d</b>", "ad"),
+    ("a <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>TeX</annotation></math> b", "a x=2 b"),
+    ("<p>a<svg><defs/><style/><title>t</title><path d='M0'/><text>one</text><text>two</text></svg><svg/><p>b", "a\none\ntwo\n\nb"),
 ]
 
 

@@ -19,29 +19,54 @@ WIDEST_ALIGNED = 60  # characters; columns with a longer cell are not padded, so
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title xmp iframe noembed noframes".split())
-_UNSEEN = set("head script style template title noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+_UNSEEN = set("head script style template title noscript iframe noembed noframes datalist object audio video canvas".split())
+_UNSEEN_INSIDE = {"svg": {"desc", "metadata", "defs", "symbol"}, "math": {"annotation", "annotation-xml"}}
 _SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr form fieldset".split())
 _BLOCKS = _SPACED | set("address article aside body center dd details div dt figcaption footer header html legend li main "
-                        "menu nav option section summary tr caption thead tbody tfoot td th".split())
+                        "menu nav option section summary tr caption thead tbody tfoot td th text".split())  # "text" is a label in an svg
 # What the start of an element ends, and the elements that shield what lies outside them.
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "option": ({"option"}, {"select"}), "tr": ({"tr", "caption"}, {"table"}),
          "td": ({"td", "th", "caption"}, {"table"}), "th": ({"td", "th", "caption"}, {"table"}),
          **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "caption"}, {"table"}))}
-_P_ENDERS = _BLOCKS - set("option tr td th caption thead tbody tfoot html body legend".split())
+_P_ENDERS = _BLOCKS - set("option tr td th caption thead tbody tfoot html body legend text".split())
 _HEAD_PARTS = set("head title meta link base style script template noscript".split())
 
 _TAG = re.compile(r"<(?:!--|(/?)([a-zA-Z][^\s/>]*)|[!?/])")
 _STOP = re.compile(r"[\"'>]")
-_HIDDEN = re.compile(r"""\shidden(?=[\s=/>])(?!\s*=\s*["']?until-found)|\sstyle\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_SPAN = re.compile(r"""\scolspan\s*=\s*["']?(\d{1,3})""", re.I)
-_START = re.compile(r"""\sstart\s*=\s*["']?(-?\d{1,9})""", re.I)
+_ATTRIBUTE = re.compile(r"""[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 _WHITE = re.compile(r"[ \t\n\r\f]+")
 
 
+def attributes(name: str, tag: str) -> dict[str, str]:
+    """Values by lower-cased name; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for match in _ATTRIBUTE.finditer(tag, len(name) + 1):
+        found.setdefault(match[1].lower(), html.unescape(match[2] or match[3] or match[4] or ""))
+    return found
+
+
+def _hides(values: dict[str, str]) -> bool:
+    """Whether an element with these attributes is hidden."""
+    if "hidden" in values and values["hidden"].strip().lower() != "until-found":
+        return True
+    style = {}
+    for declaration in values.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.partition("!")[0].strip()
+    return style.get("display") == "none" or style.get("visibility") == "hidden"
+
+
+def _number(value: str | None, default: int) -> int:
+    found = _NUMBER.match(value or "")
+    return int(found[1]) if found else default
+
+
 def tags(page: str) -> Iterator[tuple[str, str, str]]:
     """("text", text, ""), ("start", name, tag) and ("end", name, tag) in order, in one pass over the page."""
     at, lost = 0, set()  # quotes that close nowhere further on
+    foreign = 0  # open svg and math elements, in which "/>" ends an element
     while match := _TAG.search(page, at):
         if match.start() > at:
             yield "text", page[at:match.start()], ""
@@ -63,7 +88,12 @@ def tags(page: str) -> Iterator[tuple[str, str, str]]:
             continue
         tag = page[match.start():at]
         yield ("end" if match[1] else "start"), name, tag
-        if name in _RAW and not match[1]:
+        closed = tag.endswith("/>") and (foreign or name in _UNSEEN_INSIDE)
+        if closed and not match[1]:
+            yield "end", name, tag
+        elif name in _UNSEEN_INSIDE:
+            foreign = max(0, foreign + (-1 if match[1] else 1))
+        if name in _RAW and not match[1] and not closed:
             close = re.compile(f"</{name}(?=[\\s/>])", re.I).search(page, at)
             end = close.start() if close else len(page)
             if name == "textarea":
@@ -130,7 +160,8 @@ class _Page:
             self._close(*_ENDS[name])
         if name in ("td", "th") and self.tables and self.open[-1][0] != "tr":
             self.start("tr", "<tr>")
-        hides = name in _UNSEEN or bool(_HIDDEN.search(tag))
+        values = attributes(name, tag)
+        hides = name in _UNSEEN or _hides(values) or any(self.count[n] and name in inside for n, inside in _UNSEEN_INSIDE.items())
         if name in _VOID:
             if not self.hidden and not hides and name in ("br", "hr"):
                 flow = self.flows[-1]
@@ -151,12 +182,11 @@ class _Page:
         elif name == "tr" and self.tables:
             self.tables[-1].append([])
         elif name in ("ul", "ol", "menu"):
-            found = _START.search(tag)
-            self.lists.append((int(found[1]) if found else 1) if name == "ol" else None)
+            self.lists.append(_number(values.get("start"), 1) if name == "ol" else None)
         if name in ("li", "td", "th", "table"):
             self.flows.append(_Flow())
-            if name in ("td", "th") and self.tables and (span := _SPAN.search(tag)):
-                self.open[-1] = (name + " " * max(1, int(span[1])), False)  # one blank for each column
+            if name in ("td", "th") and self.tables and "colspan" in values:
+                self.open[-1] = (name + " " * min(max(1, _number(values["colspan"], 1)), 1000), False)  # one blank for each column
 
     def end(self, name: str) -> None:
         if name == "br":
