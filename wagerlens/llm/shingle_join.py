@@ -2,8 +2,8 @@
 
 Documents become sets of hashed shingles; equal sets are one *class*. The join then works in four steps.
 
-1. Hashed shingles meet by value, and every class learns how many of its shingles no other class has. A class
-   with more of them than the similarity allows has no partner and leaves: most texts go here, after one
+1. Hashed shingles meet by value, and each slice of texts is told which of its classes share how many of them. A
+   class that shares fewer than the similarity asks for has no partner and leaves: most texts go here, after one
    exchange of 4-byte keys.
 2. The shingles of the other classes are ordered from rare to frequent. Two similar sets share a shingle
    among the first few of that order, their prefixes. Classes with the same size and prefix form one group.
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,13 +54,14 @@ def _profiles(width: int):
 
 
 def _keys_by_partition(width: int, partitions: int):
-    """Rows (part, keys, owners): the shingles of a batch dealt to partitions by value, with the class that has each.
+    """Rows (part, slice_id, keys, owners, counts): a slice's shingles dealt to partitions by value, with the class of each.
 
     A shingle that several classes of a slice have is sent once, under owner 0, so that a phrase found
-    everywhere costs one key for each batch.
+    everywhere costs one key for each slice. How many of these each class has, a last row tells without keys.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        first_id = TaskContext.get().partitionId() << 32
+        for slice_id, batch in enumerate(slices(batches), first_id):
             classes = {}
             for piece in pieces(batch):
                 for shingles in shingle_sets(piece, width):
@@ -73,41 +75,62 @@ def _keys_by_partition(width: int, partitions: int):
             keys, owners = keys[order], owners[order]
             first = np.concatenate([[True], keys[1:] != keys[:-1]])
             alone = first & np.concatenate([first[1:], [True]])
+            ids = np.concatenate([[0], np.fromiter(classes, np.int64, len(classes))])
+            within = np.bincount(owners[~alone], minlength=len(ids))
             owners = np.where(alone, owners, np.uint32(0))[first]
             keys = keys[first]
             part = (keys >> np.uint64(32)) % np.uint64(partitions)
             order = np.argsort(part << np.uint64(32) | owners)
             part, owners, keys = part[order], owners[order], keys[order].astype(np.uint32)
             cuts = np.searchsorted(part, np.arange(partitions + 1))
-            ids = np.concatenate([[0], np.fromiter(classes, np.int64, len(classes))])
-            rows = []
+            known = np.flatnonzero(within)
+            rows = [(slice_id % partitions, slice_id, b"", ids[known].tobytes(), within[known].astype(np.uint32).tobytes())]
             for p in range(partitions):
                 a, b = cuts[p], cuts[p + 1]
                 if a < b:
                     which, counts = np.unique(owners[a:b], return_counts=True)
-                    rows.append((p, keys[a:b].tobytes(), ids[which].tobytes(), counts.astype(np.uint32).tobytes()))
+                    rows.append((p, slice_id, keys[a:b].tobytes(), ids[which].tobytes(), counts.astype(np.uint32).tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                names=["part", "keys", "owners", "counts"])
+                [pa.array(list(c), t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 3))],
+                names=["part", "slice_id", "keys", "owners", "counts"])
     return run
 
 
-def _unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each class, how many of a partition's shingles it alone has."""
-    keys, owners = [], []
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (slice_id, owners, counts): how many of a partition's shingles a slice's classes share with other slices' classes."""
+    rows = [x for batch in batches for x in zip(*(batch.column(n).to_pylist() for n in ("slice_id", "keys", "owners", "counts")))]
+    answers = [(s, owners, counts) for s, keys, owners, counts in rows if not keys and owners]
+    rows = [x for x in rows if x[1]]
+    if rows:
+        keys = np.frombuffer(b"".join(x[1] for x in rows), np.uint32)
+        owners = np.repeat(np.frombuffer(b"".join(x[2] for x in rows), np.int64), np.frombuffer(b"".join(x[3] for x in rows), np.uint32))
+        order = np.argsort(keys)
+        runs = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        sorted_owners = owners[order]
+        several = np.minimum.reduceat(sorted_owners, runs) != np.maximum.reduceat(sorted_owners, runs)
+        told = np.zeros(len(keys), bool)
+        told[order] = np.repeat(several, np.diff(runs, append=len(keys)))
+        told &= owners != 0
+        ends = np.cumsum([len(x[1]) // 4 for x in rows])
+        for (slice_id, *_), a, b in zip(rows, [0, *ends[:-1]], ends):
+            ids, counts = np.unique(owners[a:b][told[a:b]], return_counts=True)
+            if len(ids):
+                answers.append((slice_id, ids.tobytes(), counts.astype(np.uint32).tobytes()))
+    if answers:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(c), t) for c, t in zip(zip(*answers), (pa.int64(), pa.binary(), pa.binary()))],
+            names=["slice_id", "owners", "counts"])
+
+
+def _shared_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row (set_id, shared) for each class of a slice, from what all partitions told of it."""
     for batch in batches:
-        for k, o, c in zip(*(batch.column(n).to_pylist() for n in ("keys", "owners", "counts"))):
-            keys.append(np.frombuffer(k, np.uint32))
-            owners.append(np.repeat(np.frombuffer(o, np.int64), np.frombuffer(c, np.uint32)))
-    if not keys:
-        return
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(keys)
-    keys, owners = keys[order], owners[order]
-    runs = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    least, most = np.minimum.reduceat(owners, runs), np.maximum.reduceat(owners, runs)
-    ids, counts = np.unique(least[(least == most) & (least != 0)], return_counts=True)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts.astype(np.int64))], names=["set_id", "unshared"])
+        for answers in batch.column("answers").to_pylist():
+            owners = np.frombuffer(b"".join(x["owners"] for x in answers), np.int64)
+            counts = np.frombuffer(b"".join(x["counts"] for x in answers), np.uint32)
+            ids, at = np.unique(owners, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), pa.array(np.bincount(at, counts, len(ids)).astype(np.int64))], names=["set_id", "shared"])
 
 
 def _set_rows(width: int):
@@ -135,14 +158,15 @@ def _least_overlap(n):
 def _candidate_sets(docs: DataFrame, profiles: DataFrame, width: int) -> DataFrame:
     """The sets that may have a partner: (set_id, n, shingles that others have, bitmaps, prefix, group_id)."""
     parts = shuffle_partitions(docs)
-    unshared = (docs.select("text").mapInArrow(
-        _keys_by_partition(width, parts), "part int, keys binary, owners binary, counts binary")
-        .repartitionById(parts, "part").mapInArrow(_unshared, "set_id long, unshared long")
-        .groupBy("set_id").agg(F.sum("unshared").alias("unshared")))
+    told = docs.select("text").mapInArrow(
+        _keys_by_partition(width, parts), "part int, slice_id long, keys binary, owners binary, counts binary").repartitionById(
+        parts, "part").mapInArrow(_shared, "slice_id long, owners binary, counts binary")
+    # A class may lie in several slices; each of them learns the same total.
+    shared = told.groupBy("slice_id").agg(F.collect_list(F.struct("owners", "counts")).alias("answers")).select("answers").mapInArrow(
+        _shared_totals, "set_id long, shared long").groupBy("set_id").agg(F.max("shared").alias("shared"))
     classes = profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    near = classes.join(unshared, "set_id", "left").where(
-        F.coalesce("unshared", F.lit(0)) <= F.col("n") - _least_overlap(F.col("n")))
+    near = classes.join(shared, "set_id").where(F.col("shared") >= _least_overlap(F.col("n")))
     near = stored(near.select("doc_id"), "near")
     sets = stored(docs.select("doc_id", "text").join(near, "doc_id", "left_semi").select("text").mapInArrow(
         _set_rows(width), "set_id long, n long, shingles array<long>, " + ", ".join(f"{b} long" for b in _BITMAPS))
