@@ -53,6 +53,21 @@ def money_mean(total: Column, count: Column, places: int = 2) -> Column:
     return round_ratio(as_units(total, 2), count * F.lit(100), places)
 
 
+def difference_pct(num: Column, den: Column, less_num: Column, less_den: Column) -> Column:
+    """``num / den - less_num / less_den``, both in units of 10^-18, as a percentage with 2 places.
+
+    Rounded half away from zero. Each ratio is kept as a quotient and a remainder, so no product of the two is needed.
+    """
+    left, right = num % den, less_num % less_den
+    whole = ((num - left) / den).cast(_WIDE) - ((less_num - right) / less_den).cast(_WIDE)
+    rest = left * less_den - right * den  # the sign of what the quotients leave out
+    below = (whole - (rest < 0).cast("int")).cast(_WIDE)  # rounded down
+    size = F.when(below >= 0, below).otherwise(-below - (rest != 0).cast("int")).cast(_WIDE)
+    half_up = (size + 5 * 10 ** 13).cast(_WIDE)
+    unit = F.lit(10 ** 14).cast(_WIDE)
+    return F.signum(below) * ((half_up - half_up % unit) / unit).cast("double") / F.lit(100.0)
+
+
 def half_even(col: Column, places: int) -> Column:
     """Round half to even, as Python's ``round`` does."""
     return F.bround(col, places)

@@ -7,18 +7,18 @@ nothing is pulled into local arrays.
 
 from __future__ import annotations
 
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.distributions import approx_normal_quantile
-from ..functions.ranking import running_sums
 
 # Metrics with a definition, in the order they are reported.
 METRICS = ("first_deposit_rate", "bet_count", "ggr", "accumulator_bet_rate")
 BINARY_METRICS = ("first_deposit_rate", "accumulator_bet_rate")
 CONTINUOUS_METRICS = ("bet_count", "ggr")
 
+_SLOT_BITS = 14  # the first bits of a hash, by which variant_assignment counts players
+
 OBSERVATION_COLUMNS = ("experiment_id", "metric", "variant", "user_id", "metric_value")
 
 
@@ -108,29 +108,24 @@ def observations_for_own_metric(experiments: DataFrame, observations: DataFrame)
 def variant_assignment(players: DataFrame, experiments: DataFrame, seed: int = 0) -> DataFrame:
     """Assign up to twice the minimum sample size of players to each planned experiment.
 
-    Players are ordered by a seeded 64-bit hash of (experiment, player),
-    which no attribute of the data predicts; the 1st, 3rd, ... get control
-    and the others treatment. The ranking is distributed: no experiment's
-    candidates are sorted in a single task.
+    Players are ordered by a seeded 64-bit hash of (experiment, player), which no attribute of the data predicts; the
+    1st, 3rd, ... get control and the others treatment. A histogram of the hashes gives each experiment a cut-off, and
+    only players below it are ranked: about as many as the experiment needs, however many there are.
     """
-    planned = (experiments.where(F.col("start_ts").isNotNull() & F.col("min_sample_size").isNotNull())
-               .select("experiment_id", "start_ts", "min_sample_size"))
-    # The experiments table is fixed in size; its ids fan players out.
-    ids = [r["experiment_id"] for r in planned.select("experiment_id").distinct().collect()]
-    spark = players.sparkSession
-    if not ids:
-        return spark.createDataFrame([], "experiment_id bigint, user_id bigint, variant string, "
-                                         "assigned_ts timestamp_ntz")
-    candidates = (players.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-                  .select("user_id", F.explode(F.array(*[F.lit(i).cast("bigint") for i in ids]))
-                          .alias("experiment_id")))
-    candidates = candidates.withColumn("_h", F.xxhash64(F.lit(seed), "experiment_id", "user_id"))
-    ranked = running_sums(candidates, ["experiment_id"], [F.col("_h"), F.col("user_id")],
-                          count_col="_pos", total_prefix="_all_")
-    chosen = ranked.join(F.broadcast(planned), "experiment_id", "inner").where(
-        F.col("_pos") <= F.col("min_sample_size") * 2)
-    variant = F.when(F.col("_pos") % 2 == 1, "control").otherwise("treatment")
-    return chosen.select("experiment_id", "user_id", variant.alias("variant"),
+    planned = experiments.where("start_ts is not null and min_sample_size is not null").agg(
+        F.collect_list(F.struct("experiment_id", "start_ts", (F.col("min_sample_size") * 2).alias("wanted"))).alias("all"))
+    candidates = players.where("user_id is not null").select("user_id").distinct().select(
+        "user_id", F.explode(planned.scalar()).alias("e")).select("user_id", "e.*")
+    hashed = candidates.withColumn("_h", F.xxhash64(F.lit(seed), F.col("experiment_id").cast("bigint"), "user_id")).withColumn(
+        "_slot", F.shiftright("_h", 64 - _SLOT_BITS))
+    slots = hashed.groupBy("experiment_id", "_slot").agg(F.count(F.lit(1)).alias("n"), F.first("wanted").alias("wanted"))
+    below = Window.partitionBy("experiment_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    needed = slots.withColumn("_below", F.coalesce(F.sum("n").over(below), F.lit(0))).where(F.col("_below") < F.col("wanted"))
+    cut_offs = needed.groupBy("experiment_id").agg(F.max("_slot").alias("_last"))
+    order = Window.partitionBy("experiment_id").orderBy("_h", "user_id")
+    chosen = hashed.join(F.broadcast(cut_offs), "experiment_id").where(F.col("_slot") <= F.col("_last")).withColumn(
+        "_place", F.row_number().over(order)).where(F.col("_place") <= F.col("wanted"))
+    return chosen.select("experiment_id", "user_id", F.when(F.col("_place") % 2 == 1, "control").otherwise("treatment").alias("variant"),
                          F.col("start_ts").alias("assigned_ts"))
 
 

@@ -12,10 +12,10 @@ heavily bet selections as skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import as_units
+from ..functions import long_numbers
 
 BET_COLUMNS = ("bet_id", "user_id", "bet_type", "stake", "actual_payout", "status",
                "placed_ts", "settled_ts")
@@ -73,48 +73,56 @@ def bet_leg_enrichment(bets: DataFrame, bet_selections: DataFrame, selections: D
                     "sport_id", "sport_name")
 
 
+# The milli-odds of so many legs have at most 32 digits, so their product fits a decimal.
+DECIMAL_LEGS = 4
+
+
 def priced_legs(bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
-    """(bet_id, legs, combined, settled_status) of every bet with legs.
+    """(bet_id, legs, combined, long_combined, settled_status) of every bet with legs.
 
-    A repeated (bet, selection) pair counts once with its smallest odds. The
-    combined odds are the exact decimal product of the leg odds, rounded half
-    away from zero to 3 places; the status is lost if any leg lost, else
-    pending if any is undecided (or its selection unknown), else void if any
-    is void, else won. The stored bet status is not consulted.
+    A repeated (bet, selection) pair counts once with its smallest odds. The combined odds are the exact product of
+    the leg odds, rounded half away from zero to 3 places: a decimal in ``combined`` for up to four legs, and for more
+    in thousandths as a long number, as a product of any length must fit. Both are null if any odds are. The status is
+    lost if any leg lost, else pending if any is undecided (or its selection unknown), else void if any is void, else
+    won. The stored bet status is not consulted.
     """
-    legs = (bet_selections.groupBy("bet_id", "selection_id")
-            .agg(F.min("odds_at_place").alias("odds")))
+    legs = bet_selections.groupBy("bet_id", "selection_id").agg(F.min("odds_at_place").alias("odds"))
     legs = legs.join(selections.select("selection_id", "result"), "selection_id", "left")
-    # The product is exact while it fits 38 digits (milli-odds multiplied as
-    # wide integers); beyond that it falls back to a double product.
-    milli = as_units(F.col("odds"), 3)
+    milli = (F.col("odds") * 1000).cast("bigint")
     per_bet = legs.groupBy("bet_id").agg(
         F.count(F.lit(1)).alias("legs"),
-        F.count_if(F.col("odds").isNull()).alias("_null_odds"),
-        F.sort_array(F.collect_list(milli)).alias("_milli"),
+        F.when(F.count_if(F.col("odds").isNull()) == 0, F.collect_list(milli)).alias("_milli"),
         F.bool_or(F.col("result") == "lose").alias("_lost"),
         F.bool_or(F.col("result").isNull()).alias("_open"),
         F.bool_or(F.col("result") == "void").alias("_void"))
-    product = F.aggregate("_milli", F.lit(1).cast("decimal(38,0)"),
-                          lambda acc, x: F.try_multiply(acc, x))
-    scale = F.when(F.col("legs") <= 12, F.pow(F.lit(10), (F.col("legs") - F.lit(1)) * F.lit(3))
-                   ).cast("decimal(38,0)")
-    twice = F.try_add(F.try_multiply(product, F.lit(2)), scale)
-    # Round the exact product (in units of 10^-3k) half up to 10^-3.
-    exact = (twice - twice % (scale * F.lit(2))) / (scale * F.lit(2)) / F.lit(1000)
-    floating = F.round(F.aggregate("_milli", F.lit(1.0).cast("double"),
-                                   lambda acc, x: acc * (x.cast("double") / F.lit(1000.0))), 3)
-    combined = F.when(F.col("_null_odds") == 0,
-                      F.coalesce(exact.cast("decimal(38,3)"), floating.cast("decimal(38,3)")))
+    few = F.col("legs") <= DECIMAL_LEGS
+    units = F.aggregate(F.when(few, F.col("_milli")), F.lit(1).cast("decimal(38,0)"), lambda total, x: F.try_multiply(total, x))
+    # The product counts in units of 1000^-legs: half a thousandth is 500 * 1000^(legs - 2) of them.
+    unit = F.element_at(F.array(*(F.lit(10 ** (3 * k)).cast("decimal(38,0)") for k in range(DECIMAL_LEGS))),
+                        F.least(F.col("legs"), F.lit(DECIMAL_LEGS)).cast("int"))
+    twice = 2 * units + unit
+    combined = ((twice - twice % (2 * unit)) / (2 * unit) / 1000).cast("decimal(38,3)")
+    many = long_numbers.rounded(long_numbers.product(F.when(~few, F.col("_milli"))), F.col("legs").cast("int") - 1)
     status = (F.when(F.col("_lost"), "lost").when(F.col("_open"), "pending")
               .when(F.col("_void"), "void").otherwise("won"))
     return per_bet.select("bet_id", F.col("legs").cast("bigint").alias("legs"), combined.alias("combined"),
-                          status.alias("settled_status"))
+                          many.alias("long_combined"), status.alias("settled_status"))
+
+
+def winnings(stake: Column, kind: str) -> Column:
+    """Stake times combined odds of :func:`priced_legs`, rounded half away from zero to cents, as type ``kind``.
+
+    Null if the type can't hold it.
+    """
+    cents = long_numbers.rounded(long_numbers.times(F.col("long_combined"), F.abs(stake * 100).cast("bigint")), F.lit(1))
+    text = F.concat(F.when(stake < 0, "-").otherwise(""), long_numbers.as_text(cents, -2))
+    return F.coalesce(F.round(stake * F.col("combined"), 2).try_cast(kind), text.try_cast(kind))
 
 
 def settle_bets(bets: DataFrame, bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
     """Price and settle every bet from its legs, with the payout that its stake would earn."""
     stakes = bets.groupBy("bet_id").agg(F.max("stake").alias("stake"))
+    odds = F.coalesce(F.col("combined").cast("double"), long_numbers.as_text(F.col("long_combined"), -3).cast("double"))
     return priced_legs(bet_selections, selections).join(stakes, "bet_id", "left").select(
-        "bet_id", "legs", F.col("combined").cast("double").alias("combined_odds"), "settled_status",
-        F.round(F.col("stake") * F.col("combined"), 2).cast("double").alias("potential_payout"))
+        "bet_id", "legs", odds.alias("combined_odds"), "settled_status",
+        winnings(F.col("stake"), "double").alias("potential_payout"))

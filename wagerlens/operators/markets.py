@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_timestamp, half_open, ts_lit
-from ..functions.numeric import as_units, money_mean, money_pct, pct, round_ratio
+from ..functions.numeric import as_units, difference_pct, money_mean, money_pct, pct, round_ratio
 from .legs import leg_units
 from .revenue import is_settled
 
@@ -221,12 +221,12 @@ def odds_calibration(bet_selections: DataFrame, selections: DataFrame) -> DataFr
         F.sum("n").alias("selections"), F.sum((u * F.col("n")).cast("decimal(28,0)")).alias("_s"),
         F.coalesce(F.sum(F.when(u.isNotNull(), F.col("n"))), F.lit(0)).alias("_c"), F.sum("won").alias("_w"),
         F.try_divide(F.sum(price.cast("double") * F.col("n")), F.sum(F.when(price.isNotNull(), F.col("n")))).alias("_mean"))
-    delta_num = _wide("_w") * _wide("_c") * F.lit(_BILLION) - F.col("_s") * _wide("selections")
-    delta_den = _wide("selections") * _wide("_c") * F.lit(_BILLION)
+    # Implied probabilities are summed in billionths: both shares as wholes of 10^-18 and a rest.
+    delta = difference_pct(_wide("_w") * F.lit(_BILLION) * F.lit(_BILLION), _wide("selections"), _wide("_s") * F.lit(_BILLION), _wide("_c"))
     return (agg.select("odds_bracket", "selections",
                        pct(F.col("_s"), _wide("_c") * F.lit(_BILLION), 1).alias("implied_prob_pct"),
                        pct(F.col("_w"), F.col("selections"), 1).alias("actual_win_pct"),
-                       pct(delta_num, delta_den, 2).alias("calibration_delta"),
+                       delta.alias("calibration_delta"),
                        "_mean")
             .orderBy(F.col("_mean").asc_nulls_last(), "odds_bracket").drop("_mean"))
 

@@ -10,7 +10,10 @@ significant.
 
 from __future__ import annotations
 
+import functools
+import math
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -99,25 +102,40 @@ def welch_t_test(observations: DataFrame, alpha: float = 0.05, metrics=("bet_cou
             .orderBy(*GROUP))
 
 
-def _exact_mw_sf(u_max: float, n1: int, n2: int) -> float:
-    """P(U >= u_max) under the null for samples of n1 and n2 without ties."""
-    k, big = min(n1, n2), max(n1, n2)
-    # Coefficients of the Gaussian binomial [k + big choose k]_q count the
-    # arrangements by U; built one factor at a time in exact integers.
-    poly = np.zeros(1, dtype=object)
-    poly[0] = 1
-    for i in range(1, k + 1):
-        num = big + i
-        grown = np.zeros(len(poly) + num, dtype=object)
-        grown[:len(poly)] += poly
-        grown[num:num + len(poly)] -= poly
-        # Divide by (1 - q^i): a running sum with stride i.
-        for r in range(i):
+@functools.lru_cache
+def _partition_series(k: int) -> tuple[int, list[int]]:
+    """L and P with P(q) / (1 - q^L)^(k + 1) = 1 / ((1 - q) (1 - q) (1 - q^2) ... (1 - q^k))."""
+    period = math.lcm(*range(1, k + 1))
+    poly = np.array([1], dtype=object)
+    for i in (1, *range(1, k + 1)):
+        grown = np.concatenate([poly, np.zeros(period, dtype=object)])
+        grown[period:] -= poly
+        for r in range(i):  # divided by 1 - q^i: a running sum in steps of i
             grown[r::i] = np.cumsum(grown[r::i])
-        poly = grown[:k * big + 1] if i == k else grown[:i * big + 1]
-    total = sum(poly)
-    start = int(np.ceil(u_max - 1e-9))
-    return float(sum(poly[start:]) / total) if start < len(poly) else 0.0
+        poly = grown[:len(grown) - i]
+    return period, poly.tolist()
+
+
+def _exact_mw_sf(u_max: float, n1: int, n2: int) -> float:
+    """P(U >= u_max) under the null for samples of n1 and n2 without ties.
+
+    Arrangements are counted by U in the Gaussian binomial of the sizes. Its numerator has 2^k terms for the smaller
+    sample of k, and the series of the rest repeats with a short period, so the larger sample's size costs nothing.
+    """
+    k, big = sorted((n1, n2))
+    most = k * big - math.ceil(u_max - 1e-9)  # by symmetry, as many have U >= u_max as U <= most
+    period, poly = _partition_series(k)
+    terms = {0: 1}
+    for i in range(1, k + 1):  # times 1 - q^(big + i)
+        for shift, sign in list(terms.items()):
+            terms[shift + big + i] = terms.get(shift + big + i, 0) - sign
+    count = 0
+    for shift, sign in terms.items():
+        rest = most - shift
+        if sign and rest >= 0:
+            count += sign * sum(poly[rest - j * period] * math.comb(j + k, k)
+                                for j in range(max(0, -(-(rest - len(poly) + 1) // period)), rest // period + 1))
+    return float(Fraction(count, math.comb(k + big, k)))
 
 
 @pandas_udf(DoubleType())
@@ -147,7 +165,7 @@ def mann_whitney_test(observations: DataFrame, exact_below: int = 8) -> DataFram
     counts = obs.groupBy(*GROUP, "metric_value").agg(
         F.count_if(F.col("variant") == "control").alias("c"),
         F.count_if(F.col("variant") == "treatment").alias("t"))
-    cum = running_sums(counts, list(GROUP), [F.col("metric_value")], value_cols=["c"], count_col="_pos")
+    cum = running_sums(counts, list(GROUP), ["metric_value"], ["c"])
     m = (F.col("c") + F.col("t")).cast("double")
     per = cum.select(*GROUP, (F.col("t") * (F.col("_cum_c") - F.col("c") + F.col("c") / F.lit(2.0))).alias("_u"),
                      (m * m * m - m).alias("_tie"), "c", "t")
@@ -208,14 +226,14 @@ def bootstrap_median_interval(observations: DataFrame, alpha: float = 0.05, resa
     obs = observations.where(F.col("metric_value").isNotNull() & F.col("variant").isin("control", "treatment"))
     g = [*GROUP, "variant"]
     counts = obs.groupBy(*g, "metric_value").agg(F.count(F.lit(1)).alias("c"))
-    cum = running_sums(counts, g, [F.col("metric_value")], value_cols=["c"], count_col="_pos")
-    width = F.greatest(F.lit(1), F.ceil(F.col("_total_c") / F.lit(blocks))).cast("bigint")
-    values = cum.select(*g, "metric_value", (F.col("_cum_c") - F.col("c") + 1).alias("lo"),
-                        F.col("_cum_c").alias("hi"), width.alias("w"))
+    cum = running_sums(counts, g, ["metric_value"], ["c"])
+    sizes = cum.groupBy(*g).agg(F.max("_cum_c").alias("n")).withColumn(
+        "w", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(blocks))).cast("bigint"))
+    values = cum.join(sizes, g).select(*g, "metric_value", (F.col("_cum_c") - F.col("c") + 1).alias("lo"),
+                        F.col("_cum_c").alias("hi"), "w")
     first = F.floor((F.col("lo") - 1) / F.col("w")).cast("long")
     last = F.floor((F.col("hi") - 1) / F.col("w")).cast("long")
     values = values.withColumn("blk", F.explode(F.sequence(first, last)))
-    sizes = cum.groupBy(*g).agg(F.max("_total_c").alias("n"), F.max(width).alias("w"))
     draws = sizes.groupBy(*g).applyInPandas(_draws(resamples, seed), _DRAW_SCHEMA).join(sizes, g)
     ranks = draws.select(*g, "b", F.lit(1).alias("which"), F.col("r1").alias("r"), "w").unionByName(
         draws.select(*g, "b", F.lit(2).alias("which"), F.col("r2").alias("r"), "w"))

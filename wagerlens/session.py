@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every wagerlens job expects. Timestamps are TIMESTAMP_NTZ, but the
 # session zone is pinned anyway so that any zoned value renders the same.
@@ -63,7 +66,35 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder."""
-    import uuid
-
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+_written: list[str] = []  # intermediate tables of this process that are still there
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and return it read back.
+
+    This cuts the lineage and survives lost executors. :func:`temporary_tables` removes such tables.
+    """
+    path = scratch_path(df.sparkSession, name)
+    _written.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate tables that the block wrote, when it ends.
+
+    Results are lazy and may read them, so write or collect every result within the block.
+    """
+    before = len(_written)
+    try:
+        yield
+    finally:
+        for path in _written[before:]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        del _written[before:]
