@@ -65,9 +65,8 @@ def test_experiment_monitor_isolates_failures(spark, data_root):
 
 def test_kpi_targets_cover_the_catalogue(spark, data_root):
     out = catalog.kpi_targets(spark, os.path.join(data_root, "sf0.001")).collect()
-    assert [r["kpi"] for r in out] == list(scorecard.TARGETS)
-    for r in out:
-        unit, target = scorecard.TARGETS[r["kpi"]]
+    assert [r["kpi"] for r in out] == [name for name, *_ in scorecard.KPIS]
+    for r, (_, _, unit, target) in zip(out, scorecard.KPIS):
         assert r["target"] == target and r["unit"] == unit
         if target is not None and r["value"] is not None:
             assert r["meets_target"] == (r["value"] >= target)

@@ -9,7 +9,7 @@ operators, meant for cheap dashboards, merge bitmaps of players instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import half_open, inclusive_dates, iso_year_week, year_month
@@ -60,20 +60,42 @@ def monthly_active_players(bets: DataFrame, start_date, end_date) -> DataFrame:
             .orderBy(F.col("year_month").desc()))
 
 
-def _bitmap_distinct(bets: DataFrame, key, name: str, out: str) -> DataFrame:
-    """Distinct players per ``key``: one bit for each player in bitmaps of 32,768, merged before the shuffle."""
-    bits = (bets.select(key.alias(name), "user_id")
-            .groupBy(name, F.bitmap_bucket_number("user_id").alias("_bucket"))
-            .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("user_id"))).alias("_players")))
-    return bits.groupBy(name).agg(F.coalesce(F.sum("_players"), F.lit(0)).cast("bigint").alias(out))
+def player_days(bets: DataFrame) -> DataFrame:
+    """(activity_date, bucket, players): for each placement date, one bit for each of its players.
+
+    A bitmap holds 32,768 neighbouring ids, so the table has a few rows for each date, not one for each player. Bets
+    without a player leave an empty one.
+    """
+    return bets.groupBy(
+        F.to_date("placed_ts").alias("activity_date"), F.bitmap_bucket_number("user_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("user_id")).alias("players"))
+
+
+def store_player_days(bets: DataFrame, path: str) -> DataFrame:
+    """Write :func:`player_days` to ``path`` and return the whole table.
+
+    Dates in ``bets`` replace those stored before, and others stay: give every bet of a date, or none.
+    """
+    player_days(bets).repartition("activity_date").write.partitionBy("activity_date").option(
+        "partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    return bets.sparkSession.read.parquet(path)
+
+
+def players_by(days: DataFrame, period: Column, out: str) -> DataFrame:
+    """Distinct players of each ``period``, an expression over ``activity_date``, from stored player days.
+
+    Any range or calendar can be counted so without reading a bet, and exactly, as merged bitmaps count no one twice.
+    """
+    merged = days.groupBy(period, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("players")).alias("_n"))
+    return merged.groupBy(merged.columns[0]).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias(out))
 
 
 def approx_daily_active_players(bets: DataFrame) -> DataFrame:
     """Distinct bettors per placement date in one cheap pass; bitmaps make the count exact at every size."""
-    return _bitmap_distinct(bets, F.to_date("placed_ts"), "activity_date", "approx_dap").orderBy("activity_date")
+    return players_by(player_days(bets), F.col("activity_date"), "approx_dap").orderBy("activity_date")
 
 
 def approx_monthly_active_players(bets: DataFrame) -> DataFrame:
     """Distinct bettors per calendar month in one cheap pass; bitmaps make the count exact at every size."""
-    return (_bitmap_distinct(bets, year_month(F.to_date("placed_ts")), "year_month", "approx_map")
-            .orderBy(F.col("year_month").desc()))
+    return players_by(player_days(bets), year_month(F.col("activity_date")).alias("year_month"), "approx_map").orderBy(
+        F.col("year_month").desc())

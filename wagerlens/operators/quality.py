@@ -8,6 +8,9 @@ gate collects exactly those eight rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,56 +102,49 @@ def enforce(checks: DataFrame) -> list:
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Breaches of the declared not-null, key, unique, foreign-key and enum constraints.
 
-    ``tables`` maps table names to DataFrames; absent tables are skipped.
-    Each table is scanned once for its not-null, primary-key and enum counts;
-    unique and foreign keys add one aggregate or anti join each.
+    ``tables`` maps table names to DataFrames; absent tables are skipped. Every table is read once. Each row gives an
+    entry for every value that it refers to, for every value of its own that must be unique or may be referred to, and
+    for every breach that it shows by itself. Equal values of a constraint meet in one shuffle for all of them.
     """
-    parts: list[DataFrame] = []
-    order = 0
+    present = {name: spec for name, spec in TABLES.items() if tables.get(name) is not None}
+    declared: list[tuple[str, str]] = []
+    entries: dict[str, list] = {name: [] for name in present}
+
+    def declare(kind: str, table: str, *columns: str) -> int:
+        declared.append((f"{kind}:{table}.{','.join(columns)}", table))
+        return len(declared) - 1
 
-    def label(kind, table, cols):
-        return f"{kind}:{table}.{','.join(cols)}"
+    def entry(table: str, number: int, when, columns=(), **counts: int) -> None:
+        values = [*(F.col(c).cast("string") for c in columns), F.lit(None), F.lit(None)][:2]
+        entries[table].append(F.when(when, F.struct(
+            F.lit(number).alias("number"), values[0].cast("string").alias("a"), values[1].cast("string").alias("b"),
+            *(F.lit(counts.get(k, 0)).cast("bigint").alias(k) for k in ("breaches", "copies", "references", "keys")))))
 
-    for name, spec in TABLES.items():
-        df = tables.get(name)
-        if df is None:
-            continue
-        measures, labels = [], []
+    for name, spec in present.items():
         for c in spec.columns:
             if c.in_extract and not c.nullable:
-                measures.append(F.count_if(F.col(c.name).isNull()))
-                labels.append(label("not_null", name, [c.name]))
-        key = spec.key
-        measures.append(F.count(F.lit(1)) - F.count_distinct(key) + F.count_if(F.col(key).isNull()))
-        labels.append(label("primary_key", name, [key]))
-        for col, values in spec.enums.items():
-            measures.append(F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*values)))
-            labels.append(label("enum", name, [col]))
-        agg = df.agg(*[m.cast("bigint").alias(f"_m{i}") for i, m in enumerate(measures)])
-        structs = [F.struct(F.lit(order + i).alias("o"), F.lit(lbl).alias("constraint"),
-                            F.lit(name).alias("table_name"), F.col(f"_m{i}").alias("violations"))
-                   for i, lbl in enumerate(labels)]
-        order += len(labels)
-        parts.append(agg.select(F.explode(F.array(*structs)).alias("r")).select("r.*"))
-        for cols in spec.unique:
-            complete = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
-            u = complete.agg((F.count(F.lit(1)) - F.count_distinct(*cols)).cast("bigint").alias("violations"))
-            parts.append(u.select(F.lit(order).alias("o"), F.lit(label("unique", name, cols)).alias("constraint"),
-                                  F.lit(name).alias("table_name"), "violations"))
-            order += 1
-        for col, (parent, pcol) in spec.foreign_keys.items():
-            pdf = tables.get(parent)
-            if pdf is None:
-                continue
-            keys = pdf.select(F.col(pcol).alias(col)).where(F.col(col).isNotNull())
-            missing = (df.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-                       .agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
-            parts.append(missing.select(F.lit(order).alias("o"),
-                                        F.lit(label("foreign_key", name, [col])).alias("constraint"),
-                                        F.lit(name).alias("table_name"), "violations"))
-            order += 1
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.orderBy("o").select("constraint", "table_name", "violations",
-                                     (F.col("violations") == 0).alias("passed")))
+                entry(name, declare("not_null", name, c.name), F.col(c.name).isNull(), breaches=1)
+        number, key = declare("primary_key", name, spec.key), F.col(spec.key)
+        entry(name, number, key.isNotNull(), [spec.key], copies=1)
+        entry(name, number, key.isNull(), breaches=2)  # as a row without a value of its own, and as a null
+        for column, values in spec.enums.items():
+            entry(name, declare("enum", name, column), ~F.col(column).isin(*values), breaches=1)
+        for columns in spec.unique:
+            complete = reduce(and_, (F.col(c).isNotNull() for c in columns))
+            entry(name, declare("unique", name, *columns), complete, columns, copies=1)
+        for column, (parent, parent_key) in spec.foreign_keys.items():
+            if parent in present:
+                number = declare("foreign_key", name, column)
+                entry(name, number, F.col(column).isNotNull(), [column], references=1)
+                entry(parent, number, F.col(parent_key).isNotNull(), [parent_key], keys=1)
+
+    rows = reduce(DataFrame.unionByName, (
+        tables[name].select(F.inline(F.array_compact(F.array(*found)))) for name, found in entries.items()))
+    sums = rows.groupBy("number", "a", "b").agg(*(F.sum(k).alias(k) for k in ("breaches", "copies", "references", "keys")))
+    broken = F.col("breaches") + F.greatest(F.col("copies") - 1, F.lit(0)) + F.when(F.col("keys") == 0, F.col("references")).otherwise(0)
+    counts = sums.groupBy("number").agg(F.sum(broken).alias("violations"))
+    names = rows.sparkSession.createDataFrame(
+        [(k, *names) for k, names in enumerate(declared)], "number int, constraint string, table_name string")
+    violations = F.coalesce("violations", F.lit(0))
+    return F.broadcast(names).join(counts, "number", "left").orderBy("number").select(
+        "constraint", "table_name", violations.alias("violations"), (violations == 0).alias("passed"))

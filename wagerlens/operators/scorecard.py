@@ -1,9 +1,4 @@
-"""KPI scorecard and the KPI catalogue.
-
-The catalogue is a small fixed dimension: ten KPIs with a display name,
-description, unit, business target and tags. ``kpi_targets`` computes each
-KPI over a reporting window and sets it against its target.
-"""
+"""KPI scorecard, and ten KPIs set against their targets."""
 
 from __future__ import annotations
 
@@ -11,51 +6,36 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, StringType, StructField,
-                               StructType)
 
-from ..functions.dates import as_date, inclusive_dates
+from ..functions.dates import as_date, date_lit, inclusive_dates
 from ..functions.numeric import as_units, money_pct, pct, round_ratio
-from .acquisition import funnel_rates
+from .acquisition import depositors
 from .engagement import daily_active_players
-from .retention import retention_cohorts
-from .revenue import daily_ggr, monthly_arpu
-
-
-# Target and unit of each KPI, in report order; None where the business sets no target.
-TARGETS: dict[str, tuple[str, float | None]] = {
-    "ggr_daily": ("currency", None), "hold_pct": ("pct", 6.0), "dap": ("count", None), "map": ("count", None),
-    "arpu": ("currency", None), "day1_retention": ("pct", 30.0), "day7_retention": ("pct", 20.0),
-    "day30_retention": ("pct", 12.0), "ftd_rate": ("pct", 40.0), "first_bet_rate": ("pct", 75.0)}
-
-# How reports show each KPI: title, what the figure is, and the teams' tags.
-LABELS: dict[str, tuple[str, str, str]] = {
-    "ggr_daily": ("Daily GGR", "Mean over settlement dates of stakes kept after paying winners", "revenue core"),
-    "hold_pct": ("Hold %", "Share of settled stakes that was not paid back", "revenue core"),
-    "dap": ("Daily Active Players", "Mean number of different bettors on a date with bets", "engagement"),
-    "map": ("Monthly Active Players", "Mean number of different bettors in a month with bets", "engagement"),
-    "arpu": ("ARPU", "GGR of the period divided by its monthly bettors", "revenue engagement"),
-    "day1_retention": ("Day-1 Retention", "Bettors seen again one day after their first bet of the period", "retention"),
-    "day7_retention": ("Day-7 Retention", "Bettors seen again exactly a week after their first bet", "retention"),
-    "day30_retention": ("Day-30 Retention", "Bettors seen again exactly 30 days after their first bet", "retention"),
-    "ftd_rate": ("First Time Deposit Rate", "Players registered in the period who have deposited since", "acquisition"),
-    "first_bet_rate": ("First Bet Rate", "Depositors among those players who have placed a bet", "acquisition")}
-
-HOLD_TARGET = TARGETS["hold_pct"][1]
-
-CATALOGUE_SCHEMA = StructType([
-    StructField("kpi", StringType(), False), StructField("display", StringType(), False),
-    StructField("description", StringType(), False), StructField("unit", StringType(), False),
-    StructField("target", DoubleType(), True), StructField("tags", ArrayType(StringType()), False)])
+from .retention import RETURN_DAYS
+from .revenue import daily_ggr, is_settled
+
+HOLD_TARGET = 6.0
+
+# Name, title, unit and target of each KPI; None where the business sets no target.
+KPIS = [
+    ("ggr_daily", "GGR of an average settlement date", "currency", None),
+    ("hold_pct", "Share of settled stakes kept", "pct", HOLD_TARGET),
+    ("dap", "Players with a bet on an average date", "count", None),
+    ("map", "Players with a bet in an average month", "count", None),
+    ("arpu", "GGR for each player and month", "currency", None),
+    ("day1_retention", "New bettors who bet 1 day later", "pct", 30.0),
+    ("day7_retention", "New bettors who bet 7 days later", "pct", 20.0),
+    ("day30_retention", "New bettors who bet 30 days later", "pct", 12.0),
+    ("ftd_rate", "New players who have deposited", "pct", 40.0),
+    ("first_bet_rate", "New depositors who have bet", "pct", 75.0),
+]
 
 SCORECARD_SCHEMA = "kpi string, value double, unit string, target double"
 
 
 def kpi_catalogue(spark: SparkSession) -> DataFrame:
-    """The ten KPIs as a DataFrame."""
-    return spark.createDataFrame(
-        [(kpi, title, text, *TARGETS[kpi], tags.split()) for kpi, (title, text, tags) in LABELS.items()],
-        CATALOGUE_SCHEMA)
+    """The ten KPIs as a table."""
+    return spark.createDataFrame(KPIS, "kpi string, title string, unit string, target double")
 
 
 def kpi_scorecard(bets: DataFrame, players: DataFrame, as_of) -> DataFrame:
@@ -91,62 +71,73 @@ def kpi_scorecard(bets: DataFrame, players: DataFrame, as_of) -> DataFrame:
             .where(F.col("_any") > 0).orderBy("o").select("kpi", "value", "unit", "target"))
 
 
-def kpi_values(bets: DataFrame, players: DataFrame, payments: DataFrame,
-               start_date, end_date) -> DataFrame:
-    """Each catalogue KPI computed over the inclusive window, one row per KPI.
-
-    Daily and monthly KPIs are averaged over the periods with activity;
-    ARPU is the window's GGR over the summed monthly active players;
-    retention is cohort-weighted; funnel rates cover players registered in
-    the window. Every piece is a one-row aggregate; they are unioned.
+def _player_events(bets: DataFrame, players: DataFrame, payments: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """What each player adds to the KPIs: a row for each date with bets or settlements, each month with bets, the first
+    bet in the range, and the registration. Bets are read once.
+    """
+    inside = lambda day: (day >= date_lit(start)) & (day <= date_lit(end))
+    days = bets.groupBy("user_id", F.to_date("placed_ts").alias("placed"), F.when(is_settled(), F.to_date("settled_ts")).alias("settled")).agg(
+        (F.sum("stake") - F.coalesce(F.sum("actual_payout"), F.lit(0))).cast("decimal(23,2)").alias("ggr"), F.sum("stake").alias("stakes"))
+    # A player has no more of these than dates, however many bets.
+    active = days.groupBy("user_id").agg(
+        F.collect_set("placed").alias("dates"), F.collect_list(F.struct("settled", "ggr", "stakes")).alias("results"))
+    registered = players.where("user_id is not null").groupBy("user_id").agg(
+        F.bool_or(inclusive_dates(F.col("registration_ts"), start, end)).alias("registered"))
+    paid = depositors(payments).withColumn("deposited", F.lit(True))
+    people = active.join(registered, "user_id", "full_outer").join(paid, "user_id", "left")
+
+    def event(day, **values):
+        names = ["bets", "bettors", "monthly", "settled", "ggr", "stakes", "cohort", *(f"day{n}" for n in RETURN_DAYS), "registered", "deposited", "first_bet"]
+        return F.struct(day.alias("day"), *(
+            F.coalesce(values.get(n, F.lit(0)).cast("decimal(23,2)" if n in ("ggr", "stakes") else "bigint"), F.lit(0)).alias(n) for n in names))
+
+    known = F.col("user_id").isNotNull()
+    in_range = F.filter("dates", inside)
+    first = F.array_min(in_range)
+    returned = {f"day{n}": F.array_contains("dates", F.date_add(first, n)) for n in RETURN_DAYS}
+    new = F.coalesce("registered", F.lit(False))
+    deposited = new & F.col("deposited").isNotNull()
+    events = F.concat(
+        F.transform(in_range, lambda d: event(d, bets=F.lit(1), bettors=known)),
+        F.transform(F.array_distinct(F.transform(in_range, lambda d: F.trunc(d, "month"))), lambda d: event(d, monthly=known)),
+        F.transform(F.filter("results", lambda r: F.col("registered").isNotNull() & inside(r["settled"])),
+                    lambda r: event(r["settled"], settled=F.lit(1), ggr=r["ggr"], stakes=r["stakes"])),
+        F.array(event(first, cohort=known & first.isNotNull(), **{k: v & known for k, v in returned.items()})))
+    joined = F.array(event(F.lit(None).cast("date"), registered=new, deposited=deposited, first_bet=deposited & F.col("dates").isNotNull()))
+    return people.select(F.inline(F.when(F.col("dates").isNull(), joined).otherwise(F.concat(events, joined))))
+
+
+def kpi_values(bets: DataFrame, players: DataFrame, payments: DataFrame, start_date, end_date) -> DataFrame:
+    """Each catalogue KPI over the inclusive range of dates, one row for each.
+
+    Daily and monthly KPIs are means over the periods with activity. ARPU divides the GGR of all months that have both
+    settlements and bettors by their summed bettors. Retention follows players from their first bet in the range, and
+    the two rates those who registered in it.
     """
-    def kv(df: DataFrame, *pairs) -> DataFrame:
-        """One row per (name, value) pair, from a single pass over the one-row aggregate ``df``."""
-        rows = F.array(*[F.struct(F.lit(n).alias("kpi"), v.cast("double").alias("value")) for n, v in pairs])
-        return df.select(F.explode(rows).alias("_r")).select("_r.kpi", "_r.value")
-
-    daily = daily_ggr(bets, players, start_date, end_date).agg(
-        F.sum("ggr").alias("ggr"), F.sum("total_stakes").alias("stakes"),
-        F.count_distinct("settlement_date").alias("days"))
-    in_window = bets.where(inclusive_dates(F.col("placed_ts"), start_date, end_date))
-    dap = daily_active_players(in_window).agg(F.sum("dap").alias("s"), F.count(F.lit(1)).alias("n"))
-    mon = (in_window.where(F.col("user_id").isNotNull())
-           .groupBy(F.date_format("placed_ts", "yyyy-MM").alias("m"))
-           .agg(F.count_distinct("user_id").alias("a"))
-           .agg(F.sum("a").alias("s"), F.count(F.lit(1)).alias("n")))
-    arpu = monthly_arpu(bets, players, start_date, end_date).agg(
-        F.sum("total_ggr").alias("g"), F.sum("active_players").alias("a"))
-    ret = retention_cohorts(bets, start_date, end_date).agg(
-        F.sum("cohort_size").alias("n"), F.sum("retained_d1").alias("r1"),
-        F.sum("retained_d7").alias("r7"), F.sum("retained_d30").alias("r30"))
-    rates = funnel_rates(players, payments, bets, start_date, end_date)
-    parts = [
-        kv(daily, ("ggr_daily", round_ratio(as_units(F.col("ggr"), 2), F.col("days") * F.lit(100), 2)),
-           ("hold_pct", money_pct(F.col("ggr"), F.col("stakes"), 2))),
-        kv(dap, ("dap", round_ratio(F.col("s"), F.col("n"), 2))),
-        kv(mon, ("map", round_ratio(F.col("s"), F.col("n"), 2))),
-        kv(arpu, ("arpu", round_ratio(as_units(F.col("g"), 2), F.col("a") * F.lit(100), 2))),
-        kv(ret, *[(f"day{d}_retention", pct(F.col(f"r{d}"), F.col("n"), 2)) for d in (1, 7, 30)]),
-        kv(rates, ("ftd_rate", F.col("ftd_rate")), ("first_bet_rate", F.col("first_bet_rate"))),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def kpi_targets(bets: DataFrame, players: DataFrame, payments: DataFrame,
-                start_date, end_date) -> DataFrame:
-    """The catalogue joined with computed values: value, target, gap and whether it is met."""
-    spark = bets.sparkSession
+    start, end = as_date(start_date), as_date(end_date)
+    events = _player_events(bets, players, payments, start, end)
+    names = [c for c in events.columns if c != "day"]
+    # Dates, then months, then the whole range: each step has at most as many rows as the calendar.
+    daily = events.groupBy("day").agg(*(F.sum(c).alias(c) for c in names))
+    monthly = daily.groupBy(F.trunc("day", "month").alias("month")).agg(
+        *(F.sum(c).alias(c) for c in names), F.count_if(F.col("bets") > 0).alias("bet_days"), F.count_if(F.col("settled") > 0).alias("settled_days"))
+    both = (F.col("settled") > 0) & (F.col("monthly") > 0)
+    total = monthly.agg(
+        *(F.sum(c).alias(c) for c in [*names, "bet_days", "settled_days"]), F.count_if(F.col("monthly") > 0).alias("months"),
+        F.sum(F.when(both, F.col("ggr"))).alias("arpu_ggr"), F.sum(F.when(both, F.col("monthly"))).alias("arpu_players"))
+    money = lambda amount, count: round_ratio(as_units(F.col(amount), 2), F.col(count) * 100, 2)
+    values = {"ggr_daily": money("ggr", "settled_days"), "hold_pct": money_pct(F.col("ggr"), F.col("stakes"), 2),
+              "dap": round_ratio(F.col("bettors"), F.col("bet_days"), 2), "map": round_ratio(F.col("monthly"), F.col("months"), 2),
+              "arpu": money("arpu_ggr", "arpu_players"),
+              **{f"day{n}_retention": pct(F.col(f"day{n}"), F.col("cohort"), 2) for n in RETURN_DAYS},
+              "ftd_rate": pct(F.col("deposited"), F.col("registered"), 2), "first_bet_rate": pct(F.col("first_bet"), F.col("deposited"), 2)}
+    return total.select(F.inline(F.array(*(F.struct(F.lit(kpi).alias("kpi"), value.alias("value")) for kpi, value in values.items()))))
+
+
+def kpi_targets(bets: DataFrame, players: DataFrame, payments: DataFrame, start_date, end_date) -> DataFrame:
+    """The catalogue with each KPI's value, its gap to the target, and whether it meets that. All targets are minimums."""
     values = kpi_values(bets, players, payments, start_date, end_date)
-    order = F.create_map(*[x for i, kpi in enumerate(TARGETS) for x in (F.lit(kpi), F.lit(i))])
-    cat = F.broadcast(kpi_catalogue(spark).withColumn("_o", order[F.col("kpi")]))
-    out = cat.join(values, "kpi", "left").orderBy("_o")
-    return out.select(
-        "kpi", "display", "unit", "target", "value",
-        F.when(F.col("target").isNotNull() & F.col("value").isNotNull(),
-               F.round(F.col("value") - F.col("target"), 2)).alias("gap_to_target"),
-        F.when(F.col("target").isNotNull() & F.col("value").isNotNull(),
-               F.col("value") >= F.col("target")).alias("meets_target"),
-        "tags", "description")
+    place = F.array_position(F.array(*(F.lit(name) for name, *_ in KPIS)), F.col("kpi"))
+    return F.broadcast(kpi_catalogue(bets.sparkSession)).join(values, "kpi", "left").orderBy(place).select(
+        "kpi", "title", "unit", "target", "value", F.round(F.col("value") - F.col("target"), 2).alias("gap_to_target"),
+        (F.col("value") >= F.col("target")).alias("meets_target"))

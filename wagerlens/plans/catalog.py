@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (acquisition, bet_records, churn_risk as churn, engagement, experiments, legs, markets, quality, retention,
-                         revenue, scorecard, segments, stats)
+from ..operators import (acquisition, bet_records, churn_risk as churn, engagement, experiments, legs, markets, player_protection,
+                         quality, retention, revenue, scorecard, segments, stakes_forecast, stats)
 from ..session import scratch_path
 from ..sources import sinks
 from ..sources.tables import BettingTables, load_tables
@@ -291,6 +291,34 @@ def churn_risk_job(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_risk(tables(spark, folder).bets, CHURN_AS_OF)
 
 
+def stakes_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each recently active player will stake in the next 30 days."""
+    return stakes_forecast.stakes_forecast(tables(spark, folder).bets, CHURN_AS_OF)
+
+
+def revenue_cube_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by month, country, VIP tier and bet type with every subtotal, from the mart that the job writes."""
+    t = tables(spark, folder)
+    return jobs.revenue_cube_job(spark, t.bets, t.players, scratch_path(spark, "revenue-cube"))
+
+
+def loss_peaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The most that each player lost within a day, a week and 30 days."""
+    return player_protection.loss_peaks(tables(spark, folder).bets)
+
+
+def unplayed_withdrawals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdrawals of deposited money that was never staked."""
+    t = tables(spark, folder)
+    return player_protection.unplayed_withdrawals(t.payments, t.bets)
+
+
+def coordinated_betting_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of players who repeatedly back the same selections at nearly the same time."""
+    t = tables(spark, folder)
+    return player_protection.coordinated_betting(t.bets, t.bet_selections)
+
+
 def player_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Account statement of every player."""
     t = tables(spark, folder)

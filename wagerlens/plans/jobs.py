@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
 from ..functions.numeric import round_ratio
-from ..operators import (acquisition, bet_records, engagement, experiments, quality, retention, revenue, scorecard,
-                         segments, stats)
+from ..operators import (acquisition, bet_records, engagement, experiments, quality, retention, revenue, revenue_cube,
+                         scorecard, segments, stats)
 from ..session import scratch_path
-from ..sources.sinks import ingest_betting_tables, table_path, write_marts
+from ..sources.sinks import ingest_betting_tables, read_mart, table_path, write_marts
 from ..sources.tables import BettingTables, load_tables
 
 MART_NAMES = ("mart_daily_ggr", "mart_player_rfm", "mart_acquisition_funnel")
@@ -52,8 +52,8 @@ def daily_kpi_job(spark: SparkSession, source: str, warehouse: str, ds, fmt: str
     The gate runs on the delivered files before anything is written: if a
     check fails, :class:`~wagerlens.operators.quality.QualityGateError`
     names every failed check and the tables and marts of earlier runs are
-    left as they were. Every write overwrites, so rerunning a date is
-    idempotent.
+    left as they were. Loaded tables are overwritten and marts published as a
+    new complete set, so rerunning a date is idempotent.
     """
     run_date = as_date(ds)
     as_of = dt.datetime(run_date.year, run_date.month, run_date.day)
@@ -64,7 +64,7 @@ def daily_kpi_job(spark: SparkSession, source: str, warehouse: str, ds, fmt: str
     _, loaded = ingest_betting_tables(spark, source, f"{base}/tables", fmt)
     loaded.publish()
     materialise_marts(spark, loaded, f"{base}/marts")
-    publish_views(loaded, spark.read.parquet(f"{base}/marts/mart_player_rfm.parquet"))
+    publish_views(loaded, read_mart(spark, f"{base}/marts", "mart_player_rfm"))
     return scorecard.kpi_scorecard(loaded.bets, loaded.players, run_date)
 
 
@@ -143,6 +143,12 @@ def experiment_monitor(experiments_df: DataFrame, assignments: DataFrame, bets:
     return out.select("experiment_id", "experiment_name", "metric", *cols, "error").orderBy("experiment_id")
 
 
+def revenue_cube_job(spark: SparkSession, bets: DataFrame, players: DataFrame, target: str) -> DataFrame:
+    """Rebuild the mart ``revenue_cube`` under ``target`` and return it. Readers see the one before until it is complete."""
+    write_marts(spark, {"revenue_cube": revenue_cube.revenue_cube(bets, players)}, target)
+    return read_mart(spark, target, "revenue_cube")
+
+
 def clean_bets_job(spark: SparkSession, bets: DataFrame, players: DataFrame, target: str, as_of) -> DataFrame:
     """Split the current bets into the tables ``clean_bets`` and ``quarantined_bets`` of ``target``.
 

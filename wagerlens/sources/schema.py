@@ -38,6 +38,7 @@ class Table:
     unique: tuple[tuple[str, ...], ...] = ()
     foreign_keys: dict[str, tuple[str, str]] = field(default_factory=dict)
     enums: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    free_text: bool = False  # values may hold line breaks
 
     @property
     def key(self) -> str:
@@ -122,7 +123,7 @@ TABLES: dict[str, Table] = {t.name: t for t in [
         _c("hypothesis", STR, True), _c("metric", STR), _c("status", STR),
         _c("start_ts", TS, True), _c("end_ts", TS, True),
         _c("min_sample_size", BIGINT, True), _c("created_ts", TS, True, in_extract=False)),
-        unique=(("name",),),
+        unique=(("name",),), free_text=True,
         # Experiment life cycle.
         enums={"status": ("draft", "running", "paused", "completed")}),
     Table("experiment_assignments", (

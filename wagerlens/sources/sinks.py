@@ -1,18 +1,22 @@
 """Writing tables: the load of the raw tables, the marts, and their row-count audit.
 
-Every write fully replaces the previous version (``mode("overwrite")``), so
-a rerun after a stop part-way leaves complete tables. Row counts are taken
-with ``DataFrame.observe`` during the write itself, not by a second scan.
+A load overwrites its tables, so a rerun after a stop part-way leaves complete ones. Marts are read while they are
+rebuilt, so each rebuild goes to a folder of its own, and readers see it once a last, single row names it. Row counts
+are taken with ``DataFrame.observe`` during the write itself, not by a second scan.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import BettingTables, load_tables
 
 AUDIT_SCHEMA = "{name} string, row_count bigint"
+PUBLISHED_SCHEMA = "number bigint, folder string"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,11 +50,37 @@ def ingest_betting_tables(spark: SparkSession, source: str, target: str,
     return audit_frame(spark, counts, "table_name"), loaded
 
 
+def _published(spark: SparkSession, target: str) -> tuple[int, str] | None:
+    """Number and folder of the newest complete set of marts under ``target``."""
+    try:
+        sets = spark.read.schema(PUBLISHED_SCHEMA).parquet(table_path(target, "published"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = sets.orderBy(F.desc("number"), F.desc("folder")).first()
+    return (newest.number, newest.folder) if newest else None
+
+
 def write_marts(spark: SparkSession, marts: dict[str, DataFrame], target: str) -> DataFrame:
-    """Overwrite each mart under ``target``, publish it as a view, return (mart_name, row_count)."""
-    counts = []
-    for name, df in marts.items():
-        path = table_path(target, name)
-        counts.append((name, write_counted(df, path, name)))
-        spark.read.parquet(path).createOrReplaceTempView(name)
+    """Write a new set of marts under ``target``, publish it, and return (mart_name, row_count).
+
+    Until all marts are complete, :func:`read_mart` returns those of the set before, and a job that holds them can go on
+    reading them afterwards. Older sets stay until someone removes their folders.
+    """
+    last = _published(spark, target)
+    number = last[0] + 1 if last else 1
+    folder = f"set-{number}-{uuid.uuid4().hex[:8]}"
+    counts = [(name, write_counted(df, table_path(f"{target}/{folder}", name), name)) for name, df in marts.items()]
+    spark.createDataFrame([(number, folder)], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(table_path(target, "published"))
+    for name in marts:
+        read_mart(spark, target, name).createOrReplaceTempView(name)
     return audit_frame(spark, counts, "mart_name")
+
+
+def read_mart(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The newest published version of a mart."""
+    published = _published(spark, target)
+    if published is None:
+        raise FileNotFoundError(f"no marts have been published in {target}")
+    return spark.read.parquet(table_path(f"{target}/{published[1]}", name))

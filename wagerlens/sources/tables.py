@@ -42,7 +42,9 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     """Read ``<folder>/<table>.<fmt>`` with the declared schema.
 
     Parquet binds columns by name, so a declared column the file lacks reads
-    as NULL. CSV is read as text with a header and then cast by name.
+    as NULL. CSV is read as text with a header and then cast by name. Only tables
+    with free text may have line breaks within values: each of their files is one
+    task, while the others are split.
     Raises ``AnalysisException`` when the file is absent.
     """
     path = f"{folder.rstrip('/')}/{table}.{fmt}"
@@ -50,7 +52,7 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
         df = spark.read.schema(TABLES[table].schema()).parquet(path)
     elif fmt == "csv":
         df = (spark.read.option("header", True).option("nullValue", "")
-              .option("escape", '"').option("multiLine", True).csv(path))
+              .option("escape", '"').option("multiLine", TABLES[table].free_text).csv(path))
     else:
         df = spark.read.format(fmt).load(path)
     return conform(df, table, empty_as_null=empty_as_null)
