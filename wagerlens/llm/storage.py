@@ -4,14 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wagerlens.session import scratch_path
+from wagerlens.session import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and return it read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["shuffle_partitions", "stored"]
 
 
 def shuffle_partitions(df: DataFrame) -> int:
