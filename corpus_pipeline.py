@@ -5,6 +5,9 @@ Run it with the repository and ``wagerlens`` importable on the workers::
     corpus_pipeline.run(spark, "/data/corpus").write.parquet("/data/corpus-tokens")
 
 The folder holds ``documents`` (doc_id, text, source, ...) and ``benchmark`` (item_id, text) as Parquet.
+
+Every stage takes null, empty and very long texts, repeated rows, empty tables and further columns. Null and empty texts
+fail the quality rules, so none is left after the first stage; a text that the third cuts to nothing stays as an empty one.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from wagerlens.llm import byte_bpe, decontamination, quality_rules, repeated_passages, shingle_join
-from wagerlens.llm.storage import stored
+from wagerlens.session import scratch_path, temporary_tables
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +26,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays."""
+    """One document of each group of near duplicates stays: the one with the least doc_id, with all rows that repeat it."""
     return shingle_join.one_per_component(spark, docs)
 
 
@@ -52,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table, each result written before the next stage reads it."""
+    """All stages over the documents table, each result written before the next stage reads it.
+
+    Results stay in the shared checkpoint folder; what a stage wrote on the way is removed when it is done.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
