@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from wagerlens.operators import bet_records
 from wagerlens.operators.churn_risk import churn_risk
+from wagerlens.operators.stakes_forecast import stakes_forecast
 from wagerlens.plans import jobs
 from wagerlens.sources.tables import load_tables
 
@@ -71,3 +74,23 @@ def test_churn_without_history_is_even(spark):
     got = churn_risk(spark.createDataFrame([bet(1, 7, "pending"), bet(2, None, "pending")], BETS),
                      NOON + dt.timedelta(days=1)).collect()
     assert [tuple(r) for r in got] == [(7, 0.5)]
+
+
+def test_stakes_forecast_ranks_players_and_keeps_the_total(spark, data_root):
+    bets = load_tables(spark, f"{data_root}/sf0.1").bets
+    day = dt.datetime(2024, 6, 1)
+    expected = {(r.user_id, r.currency): r.expected_stakes for r in stakes_forecast(bets, day).collect()}
+    later = bet_records.current_bets(bets).where((F.col("placed_ts") >= day) & (F.col("placed_ts") < day + dt.timedelta(days=30)))
+    actual = {(r.user_id, r.currency): float(r.s) for r in later.groupBy("user_id", "currency").agg(F.sum("stake").alias("s")).collect()}
+    assert min(expected.values()) >= 0
+    assert abs(sum(expected.values()) / sum(actual.get(k, 0) for k in expected) - 1) < 0.3
+    pairs = pd.DataFrame([(v, actual.get(k, 0)) for k, v in expected.items()]).rank()
+    assert pairs[0].corr(pairs[1]) > 0.5
+    past = {(r.user_id, r.currency): r.expected_stakes for r in stakes_forecast(bets.where(F.col("placed_ts") < day), day).collect()}
+    assert past == pytest.approx(expected, rel=1e-6)
+
+
+def test_forecast_without_a_past_repeats_the_usual_month(spark):
+    rows = [bet(k, 7, "pending") for k in range(3)] + [bet(9, 8, "pending", stake="-5.00")]
+    found = stakes_forecast(spark.createDataFrame(rows, BETS), NOON + dt.timedelta(days=10)).collect()
+    assert {r.user_id: r.expected_stakes for r in found} == {7: pytest.approx(18.0), 8: 0.0}

@@ -73,16 +73,16 @@ def bet_leg_enrichment(bets: DataFrame, bet_selections: DataFrame, selections: D
                     "sport_id", "sport_name")
 
 
-# The milli-odds of so many legs have at most 32 digits, so their product fits a decimal.
-DECIMAL_LEGS = 4
+# Products of thousandths below this size, of so many legs at most, are rounded as decimals of 38 digits.
+DECIMAL_SIZE, DECIMAL_LEGS = 1e34, 12
 
 
 def priced_legs(bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
     """(bet_id, legs, combined, long_combined, settled_status) of every bet with legs.
 
     A repeated (bet, selection) pair counts once with its smallest odds. The combined odds are the exact product of
-    the leg odds, rounded half away from zero to 3 places: a decimal in ``combined`` for up to four legs, and for more
-    in thousandths as a long number, as a product of any length must fit. Both are null if any odds are. The status is
+    the leg odds, rounded half away from zero to 3 places: a decimal in ``combined``, or if the product may not fit one,
+    a long number of thousandths in ``long_combined``. Both are exact, and null if any odds are. The status is
     lost if any leg lost, else pending if any is undecided (or its selection unknown), else void if any is void, else
     won. The stored bet status is not consulted.
     """
@@ -92,13 +92,14 @@ def priced_legs(bet_selections: DataFrame, selections: DataFrame) -> DataFrame:
     per_bet = legs.groupBy("bet_id").agg(
         F.count(F.lit(1)).alias("legs"),
         F.when(F.count_if(F.col("odds").isNull()) == 0, F.collect_list(milli)).alias("_milli"),
+        F.product(milli.cast("double")).alias("_size"),
         F.bool_or(F.col("result") == "lose").alias("_lost"),
         F.bool_or(F.col("result").isNull()).alias("_open"),
         F.bool_or(F.col("result") == "void").alias("_void"))
-    few = F.col("legs") <= DECIMAL_LEGS
+    few = (F.col("legs") <= DECIMAL_LEGS) & F.coalesce(F.col("_size") < DECIMAL_SIZE, F.lit(True))
     units = F.aggregate(F.when(few, F.col("_milli")), F.lit(1).cast("decimal(38,0)"), lambda total, x: F.try_multiply(total, x))
     # The product counts in units of 1000^-legs: half a thousandth is 500 * 1000^(legs - 2) of them.
-    unit = F.element_at(F.array(*(F.lit(10 ** (3 * k)).cast("decimal(38,0)") for k in range(DECIMAL_LEGS))),
+    unit = F.element_at(F.array(*(F.lit(str(10 ** (3 * k))).cast("decimal(38,0)") for k in range(DECIMAL_LEGS))),
                         F.least(F.col("legs"), F.lit(DECIMAL_LEGS)).cast("int"))
     twice = 2 * units + unit
     combined = ((twice - twice % (2 * unit)) / (2 * unit) / 1000).cast("decimal(38,3)")

@@ -13,6 +13,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.dates import ts_lit
 from ..sources.schema import TABLES
@@ -102,49 +103,57 @@ def enforce(checks: DataFrame) -> list:
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Breaches of the declared not-null, key, unique, foreign-key and enum constraints.
 
-    ``tables`` maps table names to DataFrames; absent tables are skipped. Every table is read once. Each row gives an
-    entry for every value that it refers to, for every value of its own that must be unique or may be referred to, and
-    for every breach that it shows by itself. Equal values of a constraint meet in one shuffle for all of them.
+    ``tables`` maps table names to DataFrames; absent tables are skipped. Breaches that a row shows by itself are counted
+    in one pass over each table. For the others, each row gives an entry for every value that it refers to, and for every
+    value of its own that must be unique or may be referred to; the entries of all constraints meet in one shuffle.
     """
     present = {name: spec for name, spec in TABLES.items() if tables.get(name) is not None}
     declared: list[tuple[str, str]] = []
+    alone: dict[str, list] = {name: [] for name in present}
     entries: dict[str, list] = {name: [] for name in present}
 
     def declare(kind: str, table: str, *columns: str) -> int:
         declared.append((f"{kind}:{table}.{','.join(columns)}", table))
         return len(declared) - 1
 
-    def entry(table: str, number: int, when, columns=(), **counts: int) -> None:
-        values = [*(F.col(c).cast("string") for c in columns), F.lit(None), F.lit(None)][:2]
-        entries[table].append(F.when(when, F.struct(
-            F.lit(number).alias("number"), values[0].cast("string").alias("a"), values[1].cast("string").alias("b"),
-            *(F.lit(counts.get(k, 0)).cast("bigint").alias(k) for k in ("breaches", "copies", "references", "keys")))))
+    def count(table: str, number: int, violations) -> None:
+        alone[table].append(F.struct(F.lit(number).alias("number"), violations.cast("bigint").alias("violations")))
+
+    def entry(table: str, number: int, columns, kind: str) -> None:
+        """Ids go to the columns a and b, and a text to c."""
+        texts = [F.col(c) for c in columns if tables[table].schema[c].dataType == StringType()]
+        ids = [F.col(c).cast("bigint") for c in columns if tables[table].schema[c].dataType != StringType()]
+        a, b, c = [*ids, F.lit(None), F.lit(None)][:2] + [*texts, F.lit(None)][:1]
+        entries[table].append(F.when(reduce(and_, (F.col(c).isNotNull() for c in columns)), F.struct(
+            F.lit(number).alias("number"), a.cast("bigint").alias("a"), b.cast("bigint").alias("b"), c.cast("string").alias("c"),
+            *(F.lit(int(kind == k)).alias(k) for k in ("copies", "references", "keys")))))
 
     for name, spec in present.items():
         for c in spec.columns:
             if c.in_extract and not c.nullable:
-                entry(name, declare("not_null", name, c.name), F.col(c.name).isNull(), breaches=1)
-        number, key = declare("primary_key", name, spec.key), F.col(spec.key)
-        entry(name, number, key.isNotNull(), [spec.key], copies=1)
-        entry(name, number, key.isNull(), breaches=2)  # as a row without a value of its own, and as a null
+                count(name, declare("not_null", name, c.name), F.count_if(F.col(c.name).isNull()))
+        number = declare("primary_key", name, spec.key)
+        entry(name, number, [spec.key], "copies")
+        # A null counts as a row without a value of its own, and as a null.
+        count(name, number, 2 * F.count_if(F.col(spec.key).isNull()))
         for column, values in spec.enums.items():
-            entry(name, declare("enum", name, column), ~F.col(column).isin(*values), breaches=1)
+            count(name, declare("enum", name, column), F.count_if(~F.col(column).isin(*values)))
         for columns in spec.unique:
-            complete = reduce(and_, (F.col(c).isNotNull() for c in columns))
-            entry(name, declare("unique", name, *columns), complete, columns, copies=1)
+            entry(name, declare("unique", name, *columns), columns, "copies")
         for column, (parent, parent_key) in spec.foreign_keys.items():
             if parent in present:
                 number = declare("foreign_key", name, column)
-                entry(name, number, F.col(column).isNotNull(), [column], references=1)
-                entry(parent, number, F.col(parent_key).isNotNull(), [parent_key], keys=1)
-
-    rows = reduce(DataFrame.unionByName, (
-        tables[name].select(F.inline(F.array_compact(F.array(*found)))) for name, found in entries.items()))
-    sums = rows.groupBy("number", "a", "b").agg(*(F.sum(k).alias(k) for k in ("breaches", "copies", "references", "keys")))
-    broken = F.col("breaches") + F.greatest(F.col("copies") - 1, F.lit(0)) + F.when(F.col("keys") == 0, F.col("references")).otherwise(0)
-    counts = sums.groupBy("number").agg(F.sum(broken).alias("violations"))
+                entry(name, number, [column], "references")
+                entry(parent, number, [parent_key], "keys")
+
+    stacked = lambda parts: reduce(DataFrame.unionByName, parts)
+    rows = stacked(tables[name].select(F.inline(F.array_compact(F.array(*found)))) for name, found in entries.items())
+    sums = rows.groupBy("number", "a", "b", "c").agg(*(F.sum(k).alias(k) for k in ("copies", "references", "keys")))
+    broken = F.greatest(F.col("copies") - 1, F.lit(0)) + F.when(F.col("keys") == 0, F.col("references")).otherwise(0)
+    shared = sums.groupBy("number").agg(F.sum(broken).alias("violations"))
+    counts = shared.unionByName(stacked(tables[name].agg(F.array(*found).alias("r")).select(F.inline("r")) for name, found in alone.items()))
     names = rows.sparkSession.createDataFrame(
         [(k, *names) for k, names in enumerate(declared)], "number int, constraint string, table_name string")
     violations = F.coalesce("violations", F.lit(0))
-    return F.broadcast(names).join(counts, "number", "left").orderBy("number").select(
+    return F.broadcast(names).join(counts.groupBy("number").agg(F.sum("violations").alias("violations")), "number", "left").orderBy("number").select(
         "constraint", "table_name", violations.alias("violations"), (violations == 0).alias("passed"))

@@ -70,7 +70,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-_written: list[str] = []  # intermediate tables of this process that are still there
+_recording: list[list[str]] = []  # for each block of recorded_tables() under way, the tables written in it
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -79,22 +79,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage and survives lost executors. :func:`temporary_tables` removes such tables.
     """
     path = scratch_path(df.sparkSession, name)
-    _written.append(path)
+    for paths in _recording:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Removes the intermediate tables that the block wrote, when it ends.
-
-    Results are lazy and may read them, so write or collect every result within the block.
-    """
-    before = len(_written)
+def recorded_tables() -> Iterator[list[str]]:
+    """Gives a list that gets the path of each intermediate table written in the block."""
+    paths: list[str] = []
+    _recording.append(paths)
     try:
-        yield
+        yield paths
     finally:
-        for path in _written[before:]:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-        del _written[before:]
+        _recording[:] = [x for x in _recording if x is not paths]
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Remove intermediate tables, as recorded. Results that are still to be computed may read them: write those first."""
+    while paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the intermediate tables that the block wrote, when it ends. Write or collect every result within it."""
+    with recorded_tables() as paths:
+        try:
+            yield
+        finally:
+            remove_tables(spark, paths)
