@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,16 @@ def test_ids_match_on_odd_texts(known, reference):
     assert encoded(known, TEXTS) == [reference.encode_ordinary(t or "") for t in TEXTS]
 
 
+def test_long_pieces_match_and_take_seconds(known, reference):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdeést", k=n)) for n in (199, 201, 1000, 30_000)]
+    texts += ["ab" * 5000, "=" * 5000 + "a", "x" * 5001]
+    assert encoded(known, texts) == [reference.encode_ordinary(t) for t in texts]
+    start = time.monotonic()
+    assert len(encoded(known, ["".join(rng.choices("abcdest", k=1_000_000))])[0]) > 100_000
+    assert time.monotonic() - start < 60
+
+
 def test_ids_match_on_random_mixtures(known, reference):
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "\t", "'", "'s", "'re", "'ll", "s", "re", "word", "É", "ü", "12", "½", "!", "-", " ", "日", "😀", "THE", "l"]

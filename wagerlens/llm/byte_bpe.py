@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import heapq
 import os
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from wagerlens.llm.text_pieces import distinct_pieces, gather, piece_starts
 
 CACHED_PIECES = 300_000  # what a task remembers; when full it starts afresh, which changes no result
 SLICE_BYTES = 4 << 20
+LONG_PIECE = 200  # bytes, beyond which a piece is merged by itself
 _NONE = np.iinfo(np.int64).max
 
 
@@ -38,6 +40,7 @@ class Vocabulary:
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     joins[left << 32 | right] = rank
+        self.joins = joins
         self.pairs = np.array(sorted(joins), np.int64)
         self.joined = np.array([joins[p] for p in self.pairs.tolist()], np.int64)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
@@ -55,8 +58,33 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.append(np.where((self.pairs[at] == pair) & ~last[:-1], self.joined[at], _NONE), _NONE)
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """Ids of one long piece: a heap gives the best pair, and each id knows its neighbours."""
+        ids = self.bytes[np.frombuffer(piece, np.uint8)].tolist()
+        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        heap = [rank << 32 | k for k in range(len(ids) - 1) if (rank := self.joins.get(ids[k] << 32 | ids[k + 1])) is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, k = divmod(heapq.heappop(heap), 1 << 32)
+            right = after[k]
+            if ids[k] < 0 or right == len(ids) or self.joins.get(ids[k] << 32 | ids[right]) != rank:
+                continue  # one of the two has been joined with another meanwhile
+            ids[k], ids[right], after[k] = rank, -1, after[right]
+            if after[k] < len(ids):
+                before[after[k]] = k
+            for left in (before[k], k):
+                if left >= 0 and after[left] < len(ids):
+                    if (rank := self.joins.get(ids[left] << 32 | ids[after[left]])) is not None:
+                        heapq.heappush(heap, rank << 32 | left)
+        return np.array([x for x in ids if x >= 0], np.int32)
+
     def _merge(self, new: list[bytes]) -> list[np.ndarray]:
-        """Ids of pieces that are no tokens themselves."""
+        """Ids of pieces that are no tokens themselves. Short ones are merged together, one pair of each at a time."""
+        if not new:
+            return []
+        if any(len(p) > LONG_PIECE for p in new):
+            short = iter(self._merge([p for p in new if len(p) <= LONG_PIECE]))
+            return [self._merge_long(p) if len(p) > LONG_PIECE else next(short) for p in new]
         lengths = np.array([len(p) for p in new])
         ids = self.bytes[np.frombuffer(b"".join(new), np.uint8)]
         owner = np.repeat(np.arange(len(new)), lengths)
