@@ -46,3 +46,13 @@ def test_table_of_pages(spark):
     pages = spark.createDataFrame([(k, p, "clash") for k, (p, _) in enumerate(CASES)], "page_id long, html string, text string")
     assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {k: t for k, (_, t) in enumerate(CASES)}
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_cells_over_several_rows_and_visible_parts():
+    text = html_text.visible_text
+    assert text("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>") == "a  b\n   c\nd  e"
+    assert text("<table><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e</table>") == "a  b    c\nd       e"
+    assert text("<table><tbody><tr><td rowspan=9>a<td>b<tbody><tr><td>c</table>") == "a  b\nc"
+    assert text('<div style="visibility:hidden">a<b style="visibility: visible">b</b>c</div>d') == "b\nd"
+    assert text('<div style="display:none">a<b style="visibility:visible">b</b></div>d') == "d"
+    assert text("<table><tr><td>long cell<td>x<tr><td>a<td>y</table>", 4) == "long cell  x\na  y"

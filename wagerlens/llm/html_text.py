@@ -15,7 +15,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-WIDEST_ALIGNED = 60  # characters; columns with a longer cell are not padded, so layout tables don't swell
+WIDEST_ALIGNED = 60  # characters
+MOST_SPANNED = 1000  # columns or rows that one cell may cover, as in browsers
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title xmp iframe noembed noframes".split())
@@ -47,15 +48,15 @@ def attributes(name: str, tag: str) -> dict[str, str]:
     return found
 
 
-def _hides(values: dict[str, str]) -> bool:
-    """Whether an element with these attributes is hidden."""
+def _hiding(values: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether an element with these attributes is left out with all it holds, and whether it sets its text visible or not."""
     if "hidden" in values and values["hidden"].strip().lower() != "until-found":
-        return True
+        return True, None
     style = {}
     for declaration in values.get("style", "").lower().split(";"):
         name, _, value = declaration.partition(":")
         style[name.strip()] = value.partition("!")[0].strip()
-    return style.get("display") == "none" or style.get("visibility") == "hidden"
+    return style.get("display") == "none", {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility", ""))
 
 
 def _number(value: str | None, default: int) -> int:
@@ -130,29 +131,33 @@ class _Flow:
         return re.sub(r" +(?=\n|\Z)", "", "".join(self.parts)).strip("\n")
 
 
-def _aligned(rows: list[list[str]]) -> str:
+def _aligned(rows: list[list[str]], widest: int) -> str:
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
         for k, cell in enumerate(row):
             widths[k] = max(widths[k], len(cell))
     return "\n".join("  ".join(
-        c.ljust(widths[k]) if widths[k] <= WIDEST_ALIGNED else c for k, c in enumerate(row)).rstrip() for row in rows if any(row))
+        c.ljust(widths[k]) if widths[k] <= widest else c for k, c in enumerate(row)).rstrip() for row in rows if any(row))
 
 
 class _Page:
-    def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []  # name, and whether this element hides its content
+    def __init__(self, widest: int = WIDEST_ALIGNED) -> None:
+        self.widest = widest
+        self.open: list[tuple[str, bool, bool]] = []  # name, whether this element hides its content, and visibility outside it
+        self.visible = True  # unlike a hidden element, one that isn't visible may hold others that are
         self.count: Counter[str] = Counter()  # of open elements by name
         self.hidden = self.pre = 0
         self.flows = [_Flow()]
         self.tables: list[list[list[str]]] = []
+        self.below: list[dict[int, int]] = []  # for each table, the last row that a cell covers in a column
+        self.spans: list[tuple[int, int]] = []  # columns and rows of each open cell
         self.lists: list[int | None] = []
 
     def start(self, name: str, tag: str) -> None:
-        if name in ("html", "body") and any(n == name for n, _ in self.open[:3]):
+        if name in ("html", "body") and any(n == name for n, *_ in self.open[:3]):
             return
-        if self.open and name not in _HEAD_PARTS and any(n == "head" for n, _ in self.open[:3]):
+        if self.open and name not in _HEAD_PARTS and any(n == "head" for n, *_ in self.open[:3]):
             self.end("head")
         if name in _P_ENDERS:
             self._close({"p"}, {"table", "td", "th", "li", "button", "object"})
@@ -161,13 +166,15 @@ class _Page:
         if name in ("td", "th") and self.tables and self.open[-1][0] != "tr":
             self.start("tr", "<tr>")
         values = attributes(name, tag)
-        hides = name in _UNSEEN or _hides(values) or any(self.count[n] and name in inside for n, inside in _UNSEEN_INSIDE.items())
+        left_out, visible = _hiding(values)
+        hides = name in _UNSEEN or left_out or any(self.count[n] and name in inside for n, inside in _UNSEEN_INSIDE.items())
         if name in _VOID:
             if not self.hidden and not hides and name in ("br", "hr"):
                 flow = self.flows[-1]
                 flow.due, flow.blank = (flow.due + 1 if name == "br" else 2), True
             return
-        self.open.append((name, hides))
+        self.open.append((name, hides, self.visible))
+        self.visible = self.visible if visible is None else visible
         self.count[name] += 1
         self.hidden += hides
         if self.hidden:
@@ -179,14 +186,18 @@ class _Page:
             self.pre += 1
         elif name == "table":
             self.tables.append([])
+            self.below.append({})
+        elif name in ("thead", "tbody", "tfoot") and self.tables:
+            self.below[-1].clear()
         elif name == "tr" and self.tables:
             self.tables[-1].append([])
         elif name in ("ul", "ol", "menu"):
             self.lists.append(_number(values.get("start"), 1) if name == "ol" else None)
         if name in ("li", "td", "th", "table"):
             self.flows.append(_Flow())
-            if name in ("td", "th") and self.tables and "colspan" in values:
-                self.open[-1] = (name + " " * min(max(1, _number(values["colspan"], 1)), 1000), False)  # one blank for each column
+            if name in ("td", "th"):
+                columns, rows = _number(values.get("colspan"), 1), _number(values.get("rowspan"), 1) or MOST_SPANNED
+                self.spans.append((min(max(1, columns), MOST_SPANNED), min(max(1, rows), MOST_SPANNED)))
 
     def end(self, name: str) -> None:
         if name == "br":
@@ -202,7 +213,7 @@ class _Page:
             return
         found = None
         for k in range(len(self.open) - 1, -1, -1):
-            name = self.open[k][0].rstrip()
+            name = self.open[k][0]
             if name in names:
                 found = k
                 if name not in ("td", "th", "tr"):
@@ -214,12 +225,12 @@ class _Page:
                 self._pop()
 
     def _pop(self) -> None:
-        name, hides = self.open.pop()
-        self.count[name.rstrip()] -= 1
+        name, hides, self.visible = self.open.pop()
+        self.count[name] -= 1
         if self.hidden:
             self.hidden -= hides
             return
-        columns, name = len(name) - len(name.rstrip()), name.rstrip()
+        columns, rows = self.spans.pop() if name in ("td", "th") else (1, 1)
         if name in ("li", "td", "th", "table"):
             flow = self.flows.pop()
             text = flow.done()
@@ -229,9 +240,14 @@ class _Page:
                     mark, self.lists[-1] = f"{self.lists[-1]}. ", self.lists[-1] + 1
                 text = mark + text.replace("\n", "\n" + " " * len(mark)) if text else ""
             elif name == "table":
-                text = "\n".join(t for t in (text, _aligned(self.tables.pop())) if t)
+                text = "\n".join(t for t in (text, _aligned(self.tables.pop(), self.widest)) if t)
+                self.below.pop()
             elif self.tables and self.tables[-1]:
-                self.tables[-1][-1] += [" ".join(text.split("\n")).strip(), *[""] * (columns - 1)]
+                self._skip_covered()
+                row = self.tables[-1][-1]
+                if rows > 1:
+                    self.below[-1].update(dict.fromkeys(range(len(row), len(row) + columns), len(self.tables[-1]) + rows - 2))
+                row += [" ".join(text.split("\n")).strip(), *[""] * (columns - 1)]
                 text = ""
             if text:
                 self.flows[-1].text(text, kept=True)
@@ -242,8 +258,14 @@ class _Page:
         if name in _BLOCKS:
             self.flows[-1].apart(2 if name in _SPACED and not (name in ("ul", "ol") and self.lists) else 1)
 
+    def _skip_covered(self) -> None:
+        """Leave the row's next columns empty where cells of earlier rows cover them."""
+        rows, below = self.tables[-1], self.below[-1]
+        while below.get(len(rows[-1]), -1) >= len(rows) - 1:
+            rows[-1].append("")
+
     def text(self, text: str) -> None:
-        if not self.hidden:
+        if not self.hidden and self.visible:
             text = html.unescape(text)
             self.flows[-1].text(text, kept=self.pre > 0 and bool(text.strip("\n")))
 
@@ -253,9 +275,9 @@ class _Page:
         return self.flows[0].done().strip()
 
 
-def visible_text(page: str | None) -> str:
-    """The visible text of a page; empty for a null or empty page."""
-    built = _Page()
+def visible_text(page: str | None, widest: int = WIDEST_ALIGNED) -> str:
+    """The visible text of a page; empty for a null or empty page. See :func:`extract_text`."""
+    built = _Page(widest)
     for kind, value, tag in tags(page or ""):
         if kind == "text":
             built.text(value)
@@ -266,18 +288,24 @@ def visible_text(page: str | None) -> str:
     return built.done()
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a in range(0, batch.num_rows, 256):
-            part = batch.slice(a, 256)
-            texts = [visible_text(page.as_py()) for page in part.column("html")]
-            yield pa.RecordBatch.from_arrays([part.column("page_id"), pa.array(texts, pa.string())], names=["page_id", "text"])
+def _texts(widest: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 256):
+                part = batch.slice(a, 256)
+                texts = [visible_text(page.as_py(), widest) for page in part.column("html")]
+                yield pa.RecordBatch.from_arrays([part.column("page_id"), pa.array(texts, pa.string())], names=["page_id", "text"])
+    return run
+
 
+def extract_text(pages: DataFrame, widest: int = WIDEST_ALIGNED) -> DataFrame:
+    """(page_id, text) for each row of ``pages`` (page_id, html); a null page gives an empty text.
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """(page_id, text) for each row of ``pages`` (page_id, html); a null page gives an empty text."""
+    Table cells are padded to the width of their column, except in columns with a cell of over ``widest`` characters, as
+    tables that only lay out a page would swell. Text that a click reveals, as in a closed ``details``, counts as visible.
+    """
     return pages.select("page_id", "html").mapInArrow(
-        _texts, f"page_id {pages.schema['page_id'].dataType.simpleString()}, text string")
+        _texts(widest), f"page_id {pages.schema['page_id'].dataType.simpleString()}, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
