@@ -7,6 +7,9 @@ import re
 import zlib
 from collections import Counter
 
+import xxhash
+from pyspark.sql import functions as F
+
 from wagerlens.llm import quality_rules, sharding, url_filter
 
 
@@ -44,6 +47,20 @@ def test_trusted_hosts_may_keep_an_odd_document(spark):
     assert kept == {*range(401), *range(500, 600, 2)}
 
 
+def test_hosts_are_compared_with_the_average(spark):
+    """A third of all documents fail a rule. Where only few do, one failed rule is forgiven; where nearly all do, so is none that is close."""
+    good, close, odd = (" ".join(f"{'#' if k < n else ''}w{k}" for k in range(60)) for n in (0, 4, 20))
+    rows = [(f"{host}{k}", text, host) for host, bad in (("clean", 5), ("usual", 150), ("also", 150), ("farm", 298)) for k, text in
+            enumerate([odd] * bad + [close] + [good] * (299 - bad))]
+    rows += [(f"many{h}-{k}", odd if k % 10 == 0 else good, f"many{h}") for h in range(9) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string")
+    kept = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
+    count = lambda host: sum(k.startswith(host) for k in kept)
+    verdicts = quality_rules.judged(quality_rules.measured(docs)).where("kept").select("doc.doc_id").collect()
+    assert {r.doc_id for r in verdicts} == kept
+    assert count("clean") == 300 and "farm298" not in kept and "farm299" in kept and "usual150" in kept and "usual0" not in kept
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = [None, "no scheme", "http://A.Example.NET/en/x?q#f", "http://example.net/en", "https://net", "https://net/", "x://b.example.com/de/?a",
             "x://b.example.com/DE/", "a://q.org/fr/b://c", "a://notexample.com/de/", "a://h?x/en/", "a://x.net\n/en/"]
@@ -82,3 +99,30 @@ def test_shards_hold_equal_sizes_and_whole_groups(spark):
         homes.setdefault(texts[r.doc_id] or "", set()).add(r.shard)
     assert all(len(h) == 1 for h in homes.values())
     assert sharding.sharded(docs.limit(0)).count() == 0
+
+
+def test_shards_are_repeatable_and_equal_a_direct_run(spark):
+    """Few texts, many of one size: each is an item of its own, and ties go by the hash of the text."""
+    texts = [f"{k:04}" * 25 for k in range(300)] + ["x" * (100 + 7 * k) for k in range(60)] + ["copy" * 30] * 9
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = [{r.doc_id: r.shard for r in sharding.sharded(rows).collect()} for rows in (docs, docs.repartition(5), docs.orderBy(F.desc("doc_id")))]
+    assert runs[0] == runs[1] == runs[2]
+    signed = lambda x: x - 2**64 if x >= 2**63 else x
+    groups = sorted((-texts.count(t) * (len(t) + 8), signed(xxhash.xxh64_intdigest(t, seed=42)), t) for t in set(texts))
+    loads, home = [0] * 24, {}
+    for size, _, text in groups:
+        home[text] = loads.index(min(loads))
+        loads[home[text]] -= size
+    assert runs[0] == {k: home[t] for k, t in enumerate(texts)}
+
+
+def test_hosts_against_the_average_page_and_long_suffixes(spark):
+    sites = {"good.co.uk": (100, 2), "bad.co.uk": (100, 95), "a.mixed.com": (50, 20), "b.mixed.com": (1, 1), "co.uk": (1, 0), "x": (1, 1)}
+    rows = [(host, k, int(k < bad)) for host, (n, bad) in sites.items() for k in range(n)] + [(f"usual{h}.org", k, int(k < 3)) for h in range(20) for k in range(10)]
+    pages = spark.createDataFrame([(i, f"http://{host}/", bad) for i, (host, _, bad) in enumerate(rows)], "page_id long, url string, bad int")
+    verdicts = {(r.host, r.verdict) for r in url_filter.filtered_urls(pages, pages.select("page_id", "bad")).collect()}
+    assert {host for host, verdict in verdicts if verdict == "block"} == {"bad.co.uk"} and len(verdicts) == 26
+    hosts = spark.createDataFrame([(h,) for h in ("a.b.co.uk", "co.uk", "uk", "x.y.com", "", "notco.uk")], "host string")
+    found = {r.host: (r.suffix, r.domain) for r in url_filter.with_domains(hosts, ["co.uk"]).collect()}
+    assert found == {"a.b.co.uk": ("co.uk", "b.co.uk"), "co.uk": ("co.uk", "co.uk"), "uk": ("uk", "uk"), "x.y.com": ("com", "y.com"),
+                     "": ("", ""), "notco.uk": ("uk", "notco.uk")}

@@ -1,9 +1,13 @@
 """Quality rules for documents, with a verdict on each host that decides how strictly they apply.
 
 Every document is measured by built-in functions alone. Rule failures are counted by host (``source``), and the
-rates are shrunk with a beta prior fitted over all hosts. A host whose shrunk rate is low is trusted: one odd
-document there, such as a table or a listing, may stay. Elsewhere a document that fails any rule goes. A
-document that fails no rule always stays, wherever it comes from.
+rates are shrunk with a beta prior fitted over all hosts. A host is judged by comparison with the average host:
+
+* clearly better: it is trusted, and one odd document there, such as a table or a listing, may fail one rule and stay;
+* clearly worse: documents there must stay well within each rule's limit;
+* otherwise a document that fails any rule goes.
+
+A document well within all limits always stays, wherever it comes from.
 """
 
 from __future__ import annotations
@@ -11,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagerlens.llm.reputation import posterior_mean, shrunk
+from wagerlens.llm.reputation import posterior_deviation, posterior_mean, shrunk
 from wagerlens.llm.storage import stored
 
-TRUSTED_RATE = 0.02
+BETTER, WORSE = 0.5, 2.0  # times the average rate of failures that a host's rate must clearly lie below or above
+DEVIATIONS = 1.645  # clearly: with a probability of about 95 %
 LEAST_WORDS = 50
 _SPACE = r"[\x20\x09-\x0D]"
 
@@ -50,23 +55,45 @@ def measured(docs: DataFrame) -> DataFrame:
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
-def judged(table: DataFrame) -> DataFrame:
-    """A measured table with base_failed, n_failed (rules), host_rate and kept. It is read twice, so store it first."""
-    base = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rules = [base, 10 * F.col("n_symbols") > F.col("n_words"), 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"),
-             F.col("word_chars") > 15 * F.col("n_words")]
-    table = table.withColumn("base_failed", base).withColumn("n_failed", sum(r.cast("int") for r in rules)).withColumn(
-        "host", F.coalesce("doc.source", F.lit("")))
+def _with_rules(table: DataFrame) -> DataFrame:
+    """A measured table with host, base_failed, and the number of rules failed (n_failed), and failed or nearly failed (n_near)."""
+    words, lines = F.col("n_words"), F.col("n_lines")
+    base = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * words)
+    failed = lambda k: sum(rule.cast("int") for rule in (
+        base, k * 10 * F.col("n_symbols") > words, k * 10 * F.col("n_dup_lines") > 3 * lines, F.col("word_chars") > (17 - 2 * k) * words))
+    return table.withColumns({"host": F.coalesce("doc.source", F.lit("")), "base_failed": base, "n_failed": failed(1), "n_near": failed(2)})
+
+
+def _hosts(table: DataFrame) -> DataFrame:
+    """(host, host_rate, allowed): the shrunk rate of failures; 1 for a trusted host, -1 for a distrusted one, else 0."""
     hosts = table.groupBy("host").agg(F.count("*").alias("n"), F.sum((F.col("n_failed") > 0).cast("long")).alias("bad"))
     overall = hosts.agg((F.sum("bad") / F.sum("n")).alias("rate")).scalar()
-    hosts = shrunk(hosts.withColumn("overall", overall), "overall").select("host", posterior_mean().alias("host_rate"))
-    allowed = F.when(F.col("host_rate") <= TRUSTED_RATE, 1).otherwise(0)
-    return table.join(hosts, "host").withColumn("kept", ~F.col("base_failed") & (F.col("n_failed") <= allowed)).drop("host")
+    margin = DEVIATIONS * posterior_deviation()
+    return shrunk(hosts.withColumn("overall", overall), "overall").select(
+        "host", posterior_mean().alias("host_rate"),
+        F.when(posterior_mean() + margin < BETTER * F.col("overall"), 1)
+        .when(posterior_mean() - margin > WORSE * F.col("overall"), -1).otherwise(0).alias("allowed"))
+
+
+def _stays():
+    return ~F.col("base_failed") & F.when(F.col("allowed") < 0, F.col("n_near") == 0).otherwise(F.col("n_failed") <= F.col("allowed"))
+
+
+def judged(table: DataFrame) -> DataFrame:
+    """A measured table with base_failed, n_failed (rules), host_rate and kept. It is read twice, so store it first."""
+    table = _with_rules(table)
+    return table.join(_hosts(table), "host").withColumn("kept", _stays()).drop("host", "n_near", "allowed")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (text, source, ...) that pass; a null source is a host of its own."""
-    return judged(stored(measured(docs), "measured")).where("kept").select("doc.*")
+    """The rows of ``docs`` (text, source, ...) that pass; a null source is a host of its own.
+
+    Most documents stay or go whatever their host: only the others, with their texts, meet the verdicts on hosts.
+    """
+    table = _with_rules(stored(measured(docs), "measured"))
+    sure, depends = F.col("n_near") == 0, (F.col("n_near") > 0) & ~F.col("base_failed") & (F.col("n_failed") <= 1)
+    return table.where(sure).select("doc.*").union(
+        table.where(depends).join(_hosts(table), "host").where(_stays()).select("doc.*"))
 
 
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,8 +22,8 @@ SHARDS = 24
 BUNDLES = 500  # for each shard
 
 
-def longest_first(items: list[tuple[int, int]], shards: int) -> dict[int, int]:
-    """A shard for each of the items (size, id): the largest first, each to the least loaded shard."""
+def longest_first(items: list[tuple], shards: int) -> dict:
+    """A shard for each of the items (size, id): the largest first, by id if equal, each to the least loaded shard."""
     loads = [(0, shard) for shard in range(shards)]
     placed = {}
     for size, item in sorted(items, key=lambda x: (-x[0], x[1])):
@@ -55,7 +55,7 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) for each row of ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes plus 8; a null text has none and groups with empty ones. Shards have near
-    equal sums of size (law ``bytes``); slots number a shard's rows from 0 without gaps. A change of the number
+    equal sums of size (law ``bytes``), the same for the same rows in any order; slots number a shard's rows from 0 without gaps. A change of the number
     of shards can move any row, so ``grown_shard`` is null.
     """
     text = F.coalesce("text", F.lit(""))
@@ -71,9 +71,8 @@ def sharded(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "item", F.struct(F.coalesce("own", F.lit(False)).alias("own"), F.when(
             F.col("own"), F.col("text_key")).otherwise(F.pmod("text_key", F.lit(bundles))).alias("id")))
     items = rows_of(rows).groupBy("item").agg(F.sum("size").alias("bytes")).select("item.*", "bytes").collect()
-    placed = longest_first([(r.bytes, k) for k, r in enumerate(items)], shards)
-    plan = docs.sparkSession.createDataFrame(
-        [((r.own, r.id), placed[k]) for k, r in enumerate(items)], "item struct<own: boolean, id: bigint>, shard int")
+    placed = longest_first([(r.bytes, (r.own, r.id)) for r in items], shards)
+    plan = docs.sparkSession.createDataFrame(list(placed.items()), "item struct<own: boolean, id: bigint>, shard int")
     dealt = stored(rows_of(rows).join(F.broadcast(plan), "item").select("doc_id", "size", "text_crc32", "shard").mapInArrow(
         _numbered, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, size long, text_crc32 long, shard int, part int, place long"), "dealt")
     counts = dealt.groupBy("shard", "part").agg(F.count("*").alias("n"))
