@@ -48,3 +48,14 @@ def test_restarted_stream_counts_every_row_once(spark, data_root, tmp_path):
     want_quality = bet_stream.finish_quality(
         bet_stream.quality_state(batch_bets, as_of), bet_stream.distinct_bet_state(batch_bets)).collect()
     assert canonical_rows(quality) == canonical_rows(want_quality)
+
+
+def test_old_snapshots_go_and_the_newest_is_whole(spark, data_root, tmp_path):
+    rows = load_tables(spark, os.path.join(data_root, "sf0.001")).bets
+    rows.repartition(6).write.parquet(str(tmp_path / "deliveries"))
+    state = bet_stream.daily_ggr_state(bet_stream.bet_stream(spark, str(tmp_path / "deliveries"), max_files_per_trigger=1))
+    bet_stream.start_snapshots(state, str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    left = sorted(p.name for p in (tmp_path / "out").glob("epoch=*"))
+    assert left == ["epoch=3", "epoch=4", "epoch=5"]
+    newest = bet_stream.latest_snapshot(spark, str(tmp_path / "out"))
+    assert canonical_rows(newest.collect()) == canonical_rows(bet_stream.daily_ggr_state(rows).collect())

@@ -9,7 +9,8 @@ it stopped without losing or double counting rows.
 Results are written by ``foreachBatch`` as snapshots: every micro-batch
 overwrites its own ``epoch=<id>`` partition of the output table with the
 complete current result, so a replayed batch rewrites the same partition,
-and readers take the newest complete epoch while the stream runs.
+and readers take the newest complete epoch while the stream runs. A run
+removes its own snapshots but for the last few, which readers may still hold.
 """
 
 from __future__ import annotations
@@ -21,9 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import ts_lit
 from ..functions.numeric import money_pct
 from ..operators.quality import payout_inconsistent
+from ..session import remove_tables
 from ..sources.schema import TABLES
 
 EPOCH = "epoch"
+KEPT_SNAPSHOTS = 3
 
 
 def bet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,10 +43,14 @@ def delivery_pattern(folder: str, table: str = "bets") -> str:
 
 
 def _snapshot_writer(output: str):
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
         (batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(EPOCH).parquet(output))
+        written.append(f"{output.rstrip('/')}/{EPOCH}={epoch_id}")
+        remove_tables(batch.sparkSession, [written.pop(0) for _ in range(len(written) - KEPT_SNAPSHOTS)])
     return write
 
 
