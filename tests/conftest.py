@@ -10,7 +10,6 @@ import duckdb
 import pytest
 
 from wagerlens.session import build_session
-from wagerlens.sources.schema import TABLE_NAMES
 
 
 @pytest.fixture(scope="session")
@@ -33,12 +32,11 @@ def spark(tmp_path_factory):
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per betting table of ``folder``."""
+    """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(folder)):
+        if file.endswith(".parquet"):
+            con.sql(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con
 
 

@@ -280,6 +280,11 @@ def materialise_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.materialise_marts(spark, tables(spark, folder), scratch_path(spark, "marts"))
 
 
+def daily_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily batch over the extract whose tables have been checked: load, gate, marts and views, then the scorecard."""
+    return jobs.daily_kpi_job(spark, folder, scratch_path(spark, "warehouse"), RUN_DATE, prefix="checked_")
+
+
 def clean_bets_job(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per bet, from the clean and the quarantine table that the job writes."""
     t = tables(spark, folder)

@@ -46,22 +46,23 @@ def publish_views(t: BettingTables, player_rfm: DataFrame) -> None:
     acquisition.acquisition_funnel(t.players, t.payments, t.bets).createOrReplaceTempView("v_acquisition_funnel")
 
 
-def daily_kpi_job(spark: SparkSession, source: str, warehouse: str, ds, fmt: str = "parquet") -> DataFrame:
+def daily_kpi_job(spark: SparkSession, source: str, warehouse: str, ds, fmt: str = "parquet", prefix: str = "") -> DataFrame:
     """Load, gate on quality, rebuild marts, publish views; return the 30-day scorecard.
 
     The gate runs on the delivered files before anything is written: if a
     check fails, :class:`~wagerlens.operators.quality.QualityGateError`
     names every failed check and the tables and marts of earlier runs are
     left as they were. Loaded tables are overwritten and marts published as a
-    new complete set, so rerunning a date is idempotent.
+    new complete set, so rerunning a date is idempotent. If a delivery has been
+    corrected, ``prefix`` names the tables that replace the first ones.
     """
     run_date = as_date(ds)
     as_of = dt.datetime(run_date.year, run_date.month, run_date.day)
-    staged = load_tables(spark, source, fmt, empty_as_null=True)
+    staged = load_tables(spark, source, fmt, empty_as_null=True, prefix=prefix)
     quality.enforce(quality.quality_checks(staged.bets, staged.players, staged.selections,
                                            staged.experiment_assignments, as_of))
     base = warehouse.rstrip("/")
-    _, loaded = ingest_betting_tables(spark, source, f"{base}/tables", fmt)
+    _, loaded = ingest_betting_tables(spark, source, f"{base}/tables", fmt, prefix)
     loaded.publish()
     materialise_marts(spark, loaded, f"{base}/marts")
     publish_views(loaded, read_mart(spark, f"{base}/marts", "mart_player_rfm"))

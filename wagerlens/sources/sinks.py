@@ -35,15 +35,16 @@ def audit_frame(spark: SparkSession, counts: list[tuple[str, int]], name_col: st
 
 
 def ingest_betting_tables(spark: SparkSession, source: str, target: str,
-                          fmt: str = "parquet") -> tuple[DataFrame, BettingTables]:
+                          fmt: str = "parquet", prefix: str = "") -> tuple[DataFrame, BettingTables]:
     """Load the raw tables of ``source`` into ``target`` with their declared schemas.
 
     Declared columns a file lacks become typed NULLs and empty strings read
     as NULL; rows are otherwise kept as delivered. An absent table is
-    skipped with a warning. Returns the load audit (table_name, row_count)
+    skipped with a warning, and tables with ``prefix`` before their names replace
+    the others. Returns the load audit (table_name, row_count)
     and the loaded tables read back from ``target``.
     """
-    staged = load_tables(spark, source, fmt, empty_as_null=True)
+    staged = load_tables(spark, source, fmt, empty_as_null=True, prefix=prefix)
     counts = [(name, write_counted(df, table_path(target, name), f"load_{name}"))
               for name, df in staged.present().items()]
     loaded = load_tables(spark, target, tables=tuple(n for n, _ in counts))

@@ -38,8 +38,8 @@ def conform(df: DataFrame, table: str, empty_as_null: bool = False) -> DataFrame
 
 
 def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet",
-               empty_as_null: bool = False) -> DataFrame:
-    """Read ``<folder>/<table>.<fmt>`` with the declared schema.
+               empty_as_null: bool = False, prefix: str = "") -> DataFrame:
+    """Read ``<folder>/<prefix><table>.<fmt>`` with the declared schema.
 
     Parquet binds columns by name, so a declared column the file lacks reads
     as NULL. CSV is read as text with a header and then cast by name. Only tables
@@ -47,7 +47,7 @@ def read_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet
     task, while the others are split.
     Raises ``AnalysisException`` when the file is absent.
     """
-    path = f"{folder.rstrip('/')}/{table}.{fmt}"
+    path = f"{folder.rstrip('/')}/{prefix}{table}.{fmt}"
     if fmt == "parquet":
         df = spark.read.schema(TABLES[table].schema()).parquet(path)
     elif fmt == "csv":
@@ -89,14 +89,20 @@ class BettingTables:
 
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet",
                 tables: tuple[str, ...] | None = None,
-                empty_as_null: bool = False) -> BettingTables:
-    """Read the betting tables of ``folder``; an absent file is skipped with a warning."""
+                empty_as_null: bool = False, prefix: str = "") -> BettingTables:
+    """Read the betting tables of ``folder``; an absent file is skipped with a warning.
+
+    A delivery may hold a second version of some tables under names with a ``prefix``: given one, those replace the first.
+    """
     out = BettingTables()
     for name in tables or tuple(TABLES):
-        try:
-            setattr(out, name, read_table(spark, folder, name, fmt, empty_as_null))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-                raise
+        for start in dict.fromkeys((prefix, "")):
+            try:
+                setattr(out, name, read_table(spark, folder, name, fmt, empty_as_null, start))
+                break
+            except AnalysisException as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                    raise
+        else:
             log.warning("table %s: no file in %s, skipped", name, folder)
     return out
