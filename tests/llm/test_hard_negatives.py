@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,11 +32,27 @@ def direct(rows: list[tuple], every: int, count: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("group_anchors, scores", [(4096, 1 << 22), (7, 50)])
-def test_equals_a_direct_search(spark, monkeypatch, group_anchors, scores):
+def test_small_blocks_and_pools_find_the_same(monkeypatch):
+    rng = np.random.default_rng(4)
+    column = lambda count: pa.array((rng.integers(-2, 9, (count, 6)) / 8).tolist(), pa.list_(pa.float32()))
+    cells = []
+    for cell in (0, 3):
+        for is_row, count in ((False, 9), (True, 200), (True, 30)):
+            limits = pa.array([None if cell else [900, 500]] * count if not is_row else [None] * count, pa.list_(pa.int64()))
+            cells.append(pa.RecordBatch.from_arrays(
+                [pa.array(rng.permutation(1000)[:count]), pa.array(rng.integers(0, 3, count)), column(count), limits,
+                 pa.array(np.full(count, cell, np.int32)), pa.array(np.full(count, is_row))],
+                names=["vec_id", "label", "embedding", "limits", "cell", "is_row"]))
+    found = lambda: sorted(map(str, pa.Table.from_batches(hard_negatives._compared(16.0, 3)(iter(cells))).to_pylist()))
+    whole = found()
+    monkeypatch.setattr(hard_negatives, "BLOCK_SCORES", 50)
+    monkeypatch.setattr(hard_negatives, "POOL", 20)
+    assert found() == whole and len(whole) > 27
+
+
+@pytest.mark.parametrize("group_anchors", [4096, 7])
+def test_equals_a_direct_search(spark, monkeypatch, group_anchors):
     monkeypatch.setattr(hard_negatives, "GROUP_ANCHORS", group_anchors)
-    monkeypatch.setattr(hard_negatives, "BLOCK_SCORES", scores)
-    monkeypatch.setattr(hard_negatives, "POOL", 40)
     rng = random.Random(3)
     # Eighths, so that floats are exact and many scores tie.
     rows = [(k, rng.randrange(3), [rng.randrange(-2, 9) / 8 for _ in range(6)], "clash", 0.5) for k in range(300)]

@@ -33,7 +33,7 @@ LENGTH = 200
 _GRAM = 16  # bytes that a position's hash covers
 _REACH = 134  # an anchor lies at most so far behind its window's start
 _SHARED = LENGTH - _REACH  # bytes from the anchor on that equal windows have in common at least
-_FLUSH = 20_000  # suffixes whose windows are compared at a time, more if a group of equal ones is larger
+_FLUSH = 20_000  # suffixes whose windows are hashed at a time
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,22 +155,58 @@ def _suffix_runs(partitions: int):
     return run
 
 
-def _window_spans(group: list[tuple[bytes, bytes, np.ndarray]]) -> np.ndarray:
-    """(text_key, start, end) of the repeated windows of suffixes given with the bytes before them."""
-    refs = np.array([r for _, _, r in group])
-    data = np.frombuffer(b"".join(x for suffix, before, _ in group for x in (before, suffix)), np.uint8)
-    sizes = np.array([len(s) + len(b) for s, b, _ in group])
-    counts = refs[:, 2] + 1
-    owner = np.repeat(np.arange(len(group)), counts)
-    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = np.repeat(np.cumsum(sizes) - sizes, counts) + step
-    _, number, times = np.unique(span_hashes(data, starts, starts + LENGTH), return_inverse=True, return_counts=True)
-    hit = np.flatnonzero((times[number] > 1) | (refs[owner, 3] != 0))
-    owner, step = owner[hit], step[hit]
-    cut = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (step[1:] != step[:-1] + 1)])[:len(hit)])
-    last = np.append(cut[1:], len(hit))[:len(cut)] - 1
-    base = refs[owner[cut], 1]
-    return np.stack([refs[owner[cut], 0], base + step[cut], base + step[last] + LENGTH], axis=1)
+class _Windows:
+    """Hashes of the windows of suffixes, kept by how far before its anchor a window starts.
+
+    Equal windows have their anchor at the same place, so only windows of one distance need be compared, and the texts
+    of suffixes are no longer needed once their windows are hashed: a group of any size takes 12 bytes for each window.
+    """
+
+    def __init__(self) -> None:
+        self.refs: list[np.ndarray] = []
+        self.count = 0
+        self.hashes: list[list[np.ndarray]] = [[] for _ in range(_REACH + 1)]
+        self.owners: list[list[np.ndarray]] = [[] for _ in range(_REACH + 1)]
+
+    def add(self, group: list[tuple[bytes, bytes, np.ndarray]]) -> None:
+        """Suffixes with the bytes before them and their references."""
+        if not group:
+            return
+        refs = np.array([r for _, _, r in group])
+        data = np.frombuffer(b"".join(x for suffix, before, _ in group for x in (before, suffix)), np.uint8)
+        sizes = np.array([len(s) + len(b) for s, b, _ in group])
+        counts = refs[:, 2] + 1
+        owner = np.repeat(np.arange(len(group)), counts)
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        starts = np.repeat(np.cumsum(sizes) - sizes, counts) + step
+        hashes = span_hashes(data, starts, starts + LENGTH)
+        distance = refs[owner, 4] - step
+        order = np.argsort(distance, kind="stable")
+        cuts = np.searchsorted(distance[order], np.arange(_REACH + 2))
+        hashes, owner = hashes[order], (owner[order] + self.count).astype(np.int32)
+        for k in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
+            self.hashes[k].append(hashes[cuts[k]:cuts[k + 1]])
+            self.owners[k].append(owner[cuts[k]:cuts[k + 1]])
+        self.refs.append(refs)
+        self.count += len(group)
+
+    def spans(self) -> np.ndarray:
+        """(text_key, start, end) of the repeated windows."""
+        refs = np.concatenate([np.zeros((0, 5), np.int64), *self.refs])
+        owners, steps = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for distance, (hashes, owner) in enumerate(zip(self.hashes, self.owners)):
+            if hashes:
+                _, number, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+                owner = np.concatenate(owner)
+                owners.append(owner[(times[number] > 1) | (refs[owner, 3] != 0)].astype(np.int64))
+                steps.append(refs[owners[-1], 4] - distance)
+        owner, step = np.concatenate(owners), np.concatenate(steps)
+        order = np.lexsort((step, owner))
+        owner, step = owner[order], step[order]
+        cut = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (step[1:] != step[:-1] + 1)])[:len(owner)])
+        last = np.append(cut[1:], len(owner))[:len(cut)] - 1
+        base = refs[owner[cut], 1]
+        return np.stack([refs[owner[cut], 0], base + step[cut], base + step[last] + LENGTH], axis=1)
 
 
 def _merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,13 +219,15 @@ def _merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             refs.append(np.frombuffer(row["refs"], np.int64).reshape(-1, 5))
             befores.append(row["befores"])
     place, byte = [0] * len(runs), [0] * len(runs)
-    group: list = []
-    ready: list = []
+    windows = _Windows()
+    ready: list = []  # suffixes to compare, of closed groups and then of the one under way
+    first, begun = 0, False  # where the group under way starts in ``ready``, and whether a part of it has been hashed
 
     def close() -> None:
-        if len(group) > 1 or group and group[0][2][3]:
-            ready.extend(group)
-        group.clear()
+        nonlocal begun, first
+        if len(ready) - first == 1 and not begun and not ready[first][2][3]:
+            ready.pop()  # alone in its group
+        first, begun = len(ready), False
 
     for suffix, prefix, run in merge_runs(runs):
         ref = refs[run][place[run]]
@@ -198,13 +236,18 @@ def _merged_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         byte[run] += int(ref[4])
         if prefix < _SHARED:
             close()
-            if len(ready) >= _FLUSH:
-                out.append(_window_spans(ready))
-                ready.clear()
-        group.append((suffix, before, ref))
+            if windows.count + len(ready) >= _FLUSH:
+                windows.add(ready)
+                out.append(windows.spans())
+                windows, ready, first = _Windows(), [], 0
+        elif len(ready) >= _FLUSH:
+            windows.add(ready)
+            ready, first, begun = [], 0, True
+        ready.append((suffix, before, ref))
     close()
-    if ready:
-        out.append(_window_spans(ready))
+    windows.add(ready)
+    if windows.count:
+        out.append(windows.spans())
     if out:
         spans = np.concatenate(out)
         yield pa.RecordBatch.from_arrays([pa.array(spans[:, k]) for k in range(3)], names=["text_key", "start", "end"])
