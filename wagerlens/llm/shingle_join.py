@@ -287,10 +287,17 @@ def near_duplicate_components(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 def one_per_component(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each component, the row with the least doc_id stays.
 
-    Rows without a doc_id stay. Of rows that repeat a doc_id, all that hold it stay together.
+    Rows without a doc_id stay. Of rows that repeat a doc_id and its text, one stays.
     """
-    dropped = near_duplicate_components(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped.distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = stored(near_duplicate_components(docs).where("doc_id is not null").select("doc_id", "component_id"), "components")
+    dropped = found.where("component_id <> doc_id").select("doc_id").distinct()
+    repeated = found.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
+    left = docs.join(dropped, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return left.select(docs.columns)
+    # Only rows of repeated ids are compared by text.
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def documents_shingle_components(spark: SparkSession, folder: str) -> DataFrame:
