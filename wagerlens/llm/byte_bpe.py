@@ -22,7 +22,7 @@ from wagerlens.llm.text_arrays import pieces as text_slices
 from wagerlens.llm.text_arrays import text_bytes
 from wagerlens.llm.text_pieces import distinct_pieces, gather, piece_starts
 
-CACHED_PIECES = 300_000  # what a task remembers; when full it starts afresh, which changes no result
+CACHED_PIECES = 100_000  # what a task remembers; when full it starts afresh, which changes no result
 SLICE_BYTES = 4 << 20
 LONG_PIECE = 200  # bytes, beyond which a piece is merged by itself
 _NONE = np.iinfo(np.int64).max
@@ -40,7 +40,6 @@ class Vocabulary:
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     joins[left << 32 | right] = rank
-        self.joins = joins
         self.pairs = np.array(sorted(joins), np.int64)
         self.joined = np.array([joins[p] for p in self.pairs.tolist()], np.int64)
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
@@ -52,6 +51,11 @@ class Vocabulary:
         self.token_offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
         self.known: dict[bytes, np.ndarray] = {}
 
+    @functools.cached_property
+    def joins(self) -> dict[int, int]:
+        """The rank of each pair that can be joined; only long pieces need it."""
+        return dict(zip(self.pairs.tolist(), self.joined.tolist()))
+
     def _pair_ranks(self, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The rank of each id joined with the next one of its piece; ``last`` marks a piece's last id."""
         pair = ids[:-1] << 32 | ids[1:]
