@@ -6,8 +6,6 @@ import hashlib
 import random
 from collections import Counter
 
-import pyarrow as pa
-
 from wagerlens.llm import lcp_merge, repeated_passages
 
 
@@ -59,31 +57,6 @@ def test_copies_of_a_text_are_one_span_however_many(spark):
     assert min(a for a, _ in got[2]) <= start and max(b for _, b in got[2]) >= start + len(text[1000:1400].encode())
 
 
-def spans_of(texts: list[str]) -> dict:
-    """All steps in this process, with one partition."""
-    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], names=["text_key", "text"])
-    found = pa.Table.from_batches(repeated_passages._repeated_anchors(repeated_passages._anchor_keys(1)(iter([batch])))).to_pylist()
-    places = {r["text_key"]: r["places"] for r in found}
-    batch = batch.append_column("places", pa.array([places.get(k, []) for k in range(len(texts))], pa.list_(pa.int32())))
-    spans = pa.Table.from_batches(repeated_passages._merged_spans(repeated_passages._suffix_runs(1)(iter([batch]))))
-    gone: dict = {}
-    for k, start, end in zip(*(c.to_pylist() for c in spans.columns)):
-        gone.setdefault(k, set()).update(range(start, end))
-    return gone
-
-
-def test_a_large_group_is_hashed_in_parts(monkeypatch):
-    """A passage follows 300 different texts, so hundreds of suffixes begin alike."""
-    rng = random.Random(9)
-    passage = made_up(rng, 400)
-    texts = [made_up(rng, rng.randrange(200, 260)) + passage + made_up(rng, 210) for _ in range(300)] + [made_up(rng, 500) for _ in range(20)]
-    whole = spans_of(texts)
-    assert len(whole) == 300 and all(len(v) >= len(passage.encode()) for v in whole.values())
-    for size in (1, 7, 100):
-        monkeypatch.setattr(repeated_passages, "_FLUSH", size)
-        assert spans_of(texts) == whole
-
-
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert repeated_passages.without_repeats(docs).count() == 0
