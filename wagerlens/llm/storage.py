@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from wagerlens.session import stored
+from wagerlens.session import shuffle_partitions, stored
 
 __all__ = ["shuffle_partitions", "stored"]
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """How many partitions the session gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
