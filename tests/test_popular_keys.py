@@ -8,13 +8,30 @@ import time
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from wagerlens.operators import player_protection
+from wagerlens.operators import player_protection, revenue_cube
 from wagerlens.session import stored
 from wagerlens.sources.schema import TABLES
 
 
+def numbered(spark, table):
+    return spark.range(20).select(*(F.col("id").cast("string").try_cast(c.dtype).alias(c.name) for c in TABLES[table].columns))
+
+
+@pytest.mark.parametrize("key, query", [
+    ("user_id", lambda t: revenue_cube.revenue_cube(t("bets"), t("players")))])
+def test_rows_of_a_popular_key_are_not_sorted_in_one_task(spark, key, query):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = query(lambda table: numbered(spark, table))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert f"ShuffledHashJoin [{key}#" in plan and f"SortMergeJoin [{key}#" not in plan
+
+
 def test_shuffle_files_go_when_an_intermediate_table_is_written(spark):
     files = lambda: {f.getName() for f in spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
         spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()) if f.getName().startswith("shuffle_")}

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import year_month
 from ..functions.numeric import money_pct
-from .revenue import settled_bets
+from ..session import shuffle_partitions
+from .revenue import is_settled, settled_bets
 
 DIMENSIONS = ("month", "country", "vip_tier", "bet_type")
 
@@ -24,7 +25,10 @@ def revenue_cube(bets: DataFrame, players: DataFrame) -> DataFrame:
     combinations of those two, and only sums are left for the other levels.
     """
     country = F.upper(F.trim("country_code"))
-    own = settled_bets(bets, players).groupBy(
+    # Players are held and their bets streamed past them, not sorted: a player with a large share of all bets takes no memory.
+    # Groups are kept in memory, so the partitions stay as many as the session allows instead of being joined to large ones.
+    dealt = bets.where(is_settled()).repartition(shuffle_partitions(bets), "user_id")
+    own = settled_bets(dealt, players.hint("shuffle_hash")).groupBy(
         "user_id", "currency", country.alias("country"), "vip_tier", year_month(F.to_date("settled_ts")).alias("month"), "bet_type").agg(
         F.count(F.lit(1)).alias("settled_bets"), F.sum("stake").alias("stakes"), F.coalesce(F.sum("actual_payout"), F.lit(0)).alias("payouts"))
 
