@@ -11,16 +11,19 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from wagerlens.operators import player_protection, revenue_cube
+from wagerlens.operators import markets, player_protection, revenue_cube
 from wagerlens.session import stored
 from wagerlens.sources.schema import TABLES
 
+CHAIN = ("bets", "bet_selections", "selections", "markets", "sport_events", "competitions", "sports")
+
 
 def numbered(spark, table):
     return spark.range(20).select(*(F.col("id").cast("string").try_cast(c.dtype).alias(c.name) for c in TABLES[table].columns))
 
 
 @pytest.mark.parametrize("key, query", [
+    ("selection_id", lambda t: markets.bet_volume(*map(t, CHAIN), "2024-01-01", "2024-02-01")),
     ("user_id", lambda t: revenue_cube.revenue_cube(t("bets"), t("players")))])
 def test_rows_of_a_popular_key_are_not_sorted_in_one_task(spark, key, query):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_timestamp, half_open, ts_lit
 from ..functions.numeric import as_units, difference_pct, money_mean, money_pct, pct, round_ratio
-from .legs import leg_units
+from ..session import shuffle_partitions
+from .legs import leg_units, selection_chain
 from .revenue import is_settled
 
 _BILLION = 10 ** 9
@@ -233,10 +234,16 @@ def odds_calibration(bet_selections: DataFrame, selections: DataFrame) -> DataFr
 
 def bet_volume(bets, bet_selections, selections, markets, sport_events, competitions, sports,
                start_date, end_date) -> DataFrame:
-    """Units, bettors and stake statistics per placement date, sport and bet type."""
-    rows = bets.where(half_open(F.col("placed_ts"), start_date, end_date))
-    u = leg_units(rows, bet_selections, selections, markets, sport_events, competitions, sports,
-                  bet_columns=("bet_id", "user_id", "bet_type", "stake", "placed_ts"))
+    """Units, bettors and stake statistics per placement date, sport and bet type.
+
+    Legs find their sport before their bet. Bettors are then counted where bets are spread evenly, not where all
+    bets on a popular selection meet, in as many partitions as the session allows: their groups are kept in memory.
+    """
+    rows = bets.where(half_open(F.col("placed_ts"), start_date, end_date)).select(
+        "bet_id", "user_id", "bet_type", "stake", "placed_ts").repartition(shuffle_partitions(bets), "bet_id")
+    chain = selection_chain(selections, markets, sport_events, competitions, sports).select("selection_id", "sport_name")
+    legs = bet_selections.select("bet_id", "selection_id").join(chain.hint("shuffle_hash"), "selection_id")
+    u = rows.join(legs.select("bet_id", "sport_name"), "bet_id")
     agg = u.groupBy(F.to_date("placed_ts").alias("bet_date"), F.col("sport_name").alias("sport"),
                     "bet_type").agg(
         F.count(F.lit(1)).alias("bet_count"), F.count_distinct("user_id").alias("unique_bettors"),
