@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from wagerlens.operators import markets, player_protection, revenue_cube
+from wagerlens.operators import legs, markets, player_protection, revenue_cube
 from wagerlens.session import stored
 from wagerlens.sources.schema import TABLES
 
@@ -23,6 +23,7 @@ def numbered(spark, table):
 
 
 @pytest.mark.parametrize("key, query", [
+    ("selection_id", lambda t: legs.bet_leg_enrichment(*map(t, CHAIN))),
     ("selection_id", lambda t: markets.bet_volume(*map(t, CHAIN), "2024-01-01", "2024-02-01")),
     ("user_id", lambda t: revenue_cube.revenue_cube(t("bets"), t("players")))])
 def test_rows_of_a_popular_key_are_not_sorted_in_one_task(spark, key, query):

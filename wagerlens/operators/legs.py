@@ -5,9 +5,9 @@ The chain is built from the fact outwards: (filtered) bets meet their legs on
 only then the selection-keyed dimension chain. That chain is joined among
 itself first (selections, markets, events, then the two fixed tables), so
 the legs meet one pre-joined dimension. Sports and competitions are fixed in
-size and broadcast; the others are left to adaptive execution, which
-broadcasts them when their measured size allows and otherwise splits the
-heavily bet selections as skewed partitions.
+size and broadcast. Legs are not sorted to meet their selection: each task
+holds its part of the selections and streams the legs past them, so a
+selection with a large share of all legs takes no memory.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def leg_units(bets: DataFrame, bet_selections: DataFrame, selections: DataFrame,
     legs = bet_selections.select(F.col("id").alias("leg_id"), "bet_id", "selection_id", "odds_at_place")
     units = bets.select(*bet_columns).join(legs, "bet_id", "inner")
     chain = selection_chain(selections, markets, sport_events, competitions, sports)
-    return units.join(chain, "selection_id", "inner")
+    return units.join(chain.hint("shuffle_hash"), "selection_id", "inner")
 
 
 def bet_leg_enrichment(bets: DataFrame, bet_selections: DataFrame, selections: DataFrame,
